@@ -31,15 +31,20 @@ class PreparedProducts:
     stats: DataFrame  # position, n, mean, std of the raw image vectors
 
 
-def prepare_products(products: DataFrame, image_features: DataFrame, words: WordLists) -> PreparedProducts:
+def pooled_products(products: DataFrame, image_features: DataFrame, words: WordLists) -> DataFrame:
+    """Rows that keep an image, with their word pool and raw features (before standardising)."""
     rows = filters.drop_all_null(products.where(F.col("asin").isNotNull()), ["title", "brand", "description"])
     firsts = imf.first_rows(rows).join(
         imf.features_by_stem(image_features).withColumnRenamed("stem", "asin"), "asin"
     ).where(F.col("features").isNotNull())
     with_image = rows.join(firsts.select("product_row_id", "features"), "product_row_id")
-    pooled = normalize_columns(with_image, PRODUCT_TEXT, words).withColumn(
+    return normalize_columns(with_image, PRODUCT_TEXT, words).withColumn(
         "wordpool", tx.pool(*[F.col(c) for c in PRODUCT_TEXT])
     ).select("product_row_id", "asin", "wordpool", "features")
+
+
+def prepare_products(products: DataFrame, image_features: DataFrame, words: WordLists) -> PreparedProducts:
+    pooled = pooled_products(products, image_features, words)
     stats = imf.feature_stats(pooled, "features")
     table = imf.standardize(pooled, stats, "features", "image").select("product_row_id", "asin", "wordpool", "image")
     return PreparedProducts(table, stats)
