@@ -71,6 +71,13 @@ def lemmatize_tokens(reviews: DataFrame, words: WordLists, column: str = "review
     return distinct.select("token", tx.noun_lemma(F.col("token"), words.lexicon, words.exceptions).alias("lemma"))
 
 
+def stem_tokens(reviews: DataFrame, words: WordLists, column: str = "reviewText") -> DataFrame:
+    """Porter2 stem of every distinct filtered token, computed once per distinct token."""
+    from ratewise.functions.stemming import stem_udf
+
+    return distinct_word_tokens(reviews, words, column).select("token", stem_udf(F.col("token")).alias("stem"))
+
+
 def vocabulary(normed: DataFrame, row_id: str, columns: list[str], rows_name: str) -> DataFrame:
     """Word counts over space-separated normalised columns.
 

@@ -213,6 +213,11 @@ def lemmatize_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return textops.lemmatize_tokens(t.reviews, _words(t))
 
 
+def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return textops.stem_tokens(t.reviews, _words(t))
+
+
 def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return textops.normalize_review_text(t.reviews, _words(t))

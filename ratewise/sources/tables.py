@@ -75,9 +75,28 @@ SCHEMAS = {
 }
 
 
+# Tables that grow with the data; the word lists are fixed dictionaries.
+DATA_TABLES = {"reviews", "products", "image_files", "image_features"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table that arrives in fewer splits than the session has cores.
+
+    A delivery written as one large file with one row group is read by a
+    single task; per-row work (text normalisation, decoding) would then run
+    on one core.  Large deliveries already have many splits and are left as
+    they are.  Projections and filters are pushed below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in DATA_TABLES else df
 
 
 class Tables:
