@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
-from ratewise.operators import catalog, encoding, filters, image_features as imf, metrics, ranking, reports, tfidf
+from ratewise.operators import catalog, encoding, filters, image_features as imf, images, metrics, ranking, reports
+from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
 from ratewise.plans import prepare, training_table
@@ -118,6 +119,16 @@ def attach_image_features(spark: SparkSession, folder: str) -> DataFrame:
     return imf.attach_image_features(t.products, t.image_features)
 
 
+def decode_resize_images(spark: SparkSession, folder: str) -> DataFrame:
+    return images.decode_resize(_t(spark, folder).image_files)
+
+
+def embed_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of every decodable stored image from the stand-in encoder (no pretrained weights ship)."""
+    decoded = images.decode_resize(_t(spark, folder).image_files)
+    return images.embed(decoded, images.random_projection_encoder(64), 64)
+
+
 def image_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     return imf.feature_stats(imf.features_by_path(_t(spark, folder).image_features))
 
