@@ -21,6 +21,7 @@ from ratewise.plans import prepare, training_table
 from ratewise.session import work_dir
 from ratewise.sources import ingest
 from ratewise.sources.tables import Tables
+from ratewise.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
 
@@ -354,3 +355,25 @@ def train_test_split(spark: SparkSession, folder: str, seed: int = SEED) -> Data
 def validation_holdout(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     rows = stored_training_table(spark, folder).table.select("review_id")
     return ranking.split_column(rows, seed, "review_id", 0.2, 0.2).select("review_id", "split")
+
+
+# ---- streams over the delivery's tables --------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_dir(spark, "streams", name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_item_support(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "item_support")
+    return streams.item_support(spark, f"{folder}/reviews.parquet", table, checkpoint)
+
+
+def stream_image_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "image_manifest")
+    return streams.download_targets(spark, f"{folder}/products.parquet", table, checkpoint)
+
+
+def stream_normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "normalize_reviews")
+    return streams.normalized_reviews(spark, f"{folder}/reviews.parquet", _words(_t(spark, folder)), table, checkpoint)
