@@ -18,8 +18,8 @@ from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
 from ratewise.plans import prepare, training_table
-from ratewise.session import work_dir
-from ratewise.sources import ingest
+from ratewise.session import checkpoint_root, work_dir
+from ratewise.sources import image_store, ingest
 from ratewise.sources.tables import Tables
 from ratewise.streaming import jobs as streams
 
@@ -115,6 +115,23 @@ def image_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.image_coverage(t.products, t.image_files)
 
 
+def sync_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the first image of every catalogue product not yet stored; one status row per target.
+
+    New files go to a store folder kept per delivery under the checkpoint
+    folder, so a rerun finds them and reports them as present.
+    """
+    import hashlib
+
+    t = _t(spark, folder)
+    store = f"{checkpoint_root(spark).rstrip('/')}/image_store/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    stored = t.image_files.select("path").unionByName(image_store.list_store(spark, store).select("path"))
+    targets = catalog.download_targets(catalog.image_manifest(t.products))
+    statuses = image_store.sync(targets, stored, store, work_dir(spark, "sync_status"))
+    log.warning("image sync: %s", image_store.status_counts(statuses))
+    return statuses
+
+
 def attach_image_features(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return imf.attach_image_features(t.products, t.image_features)
