@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
 from ratewise.operators import encoding, tfidf
+from ratewise.operators.ranking import add_positions
 
 COLUMNS = ["review_id", "product_row_id", "asin", "reviewerID", "item_code", "user_code", "overall", "image",
            "terms", "weights"]
@@ -41,11 +42,23 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build(prepared_reviews: DataFrame, prepared_products: DataFrame, folder: str) -> TrainingTable:
-    """Build and write the training table, its vocabulary and code tables under ``folder``."""
+def build(prepared_reviews: DataFrame, prepared_products: DataFrame, folder: str,
+          max_terms: int | None = None) -> TrainingTable:
+    """Build and write the training table, its vocabulary and code tables under ``folder``.
+
+    With ``max_terms``, only the most frequent terms are kept (ties to the
+    smaller term), re-indexed in code-point order, and each row's weights are
+    rescaled to unit length over the kept terms.  The model's text layer has
+    one row per term, so this bounds its size on large corpora.
+    """
     joined = _store(join_prepared(prepared_reviews, prepared_products), f"{folder}/joined")
     counts = tfidf.term_counts(joined, "review_id", "text")
-    vocabulary = _store(tfidf.fit(joined, "review_id", "text", counts).vocabulary, f"{folder}/vocabulary")
+    fitted = tfidf.fit(joined, "review_id", "text", counts).vocabulary
+    if max_terms is not None:
+        kept = fitted.join(F.broadcast(tfidf.top_terms(counts, max_terms)), "term").drop("term_index")
+        fitted = add_positions(kept, [F.col("term").asc()], name="_pos").select(
+            "term", (F.col("_pos") - 1).cast("int").alias("term_index"), "df", "idf")
+    vocabulary = _store(fitted, f"{folder}/vocabulary")
     items = _store(encoding.encode_values(joined, "asin"), f"{folder}/items")
     users = _store(encoding.encode_values(joined, "reviewerID"), f"{folder}/users")
     weights = tfidf.weigh(counts, vocabulary, "review_id")
