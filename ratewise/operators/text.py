@@ -126,10 +126,13 @@ def _lemma_ctes(tokens: str) -> str:
      lem AS (SELECT t.token, coalesce(b.c, t.token) AS lemma FROM {tokens} t LEFT JOIN best b USING (token))"""
 
 
-def _normalized_cells_sql(cells: str) -> str:
-    """cells(id, col, v) -> normalised strings per (id, col); null cell stays null."""
+def _normalized_cells_sql(cells: str, before: str = "") -> str:
+    """cells(id, col, v) -> normalised strings per (id, col); null cell stays null.
+
+    ``before`` holds further CTEs (ending in a comma) that ``cells`` may use.
+    """
     return f"""
-WITH cells AS ({cells}),
+WITH {before} cells AS ({cells}),
      tok AS (SELECT id, col, v, {_tokens_sql('v')} AS tokens FROM cells),
      pos AS (SELECT id, col, unnest(tokens) AS token, unnest(range(len(tokens))) AS i FROM tok),
      kept AS (SELECT * FROM pos WHERE regexp_matches(token, '^\\p{{L}}+$')

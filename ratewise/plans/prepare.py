@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
 from ratewise.operators import filters, image_features as imf
-from ratewise.operators.text import PRODUCT_TEXT, REVIEW_TEXT, normalize_columns
+from ratewise.operators.text import PRODUCT_TEXT, REVIEW_TEXT, _normalized_cells_sql, normalize_columns
 from ratewise.operators.wordlists import WordLists
 
 
@@ -57,3 +57,54 @@ def prepare_reviews(reviews: DataFrame, words: WordLists, item_min: int = filter
     return normalize_columns(texted, REVIEW_TEXT, words).select(
         "review_id", "asin", "reviewerID", "overall", tx.pool(*[F.col(c) for c in REVIEW_TEXT]).alias("reviewpool")
     )
+
+
+# ---- reference SQL ---------------------------------------------------------
+
+_SUPPORTED_SQL = """
+  items AS (SELECT * FROM reviews WHERE asin IN (
+              SELECT asin FROM reviews WHERE asin IS NOT NULL GROUP BY asin HAVING count(*) >= 5)),
+  users AS (SELECT * FROM items WHERE reviewerID IN (
+              SELECT reviewerID FROM items WHERE reviewerID IS NOT NULL GROUP BY reviewerID HAVING count(*) >= 2)),
+  texted AS (SELECT * FROM users WHERE reviewText IS NOT NULL OR summary IS NOT NULL),"""
+
+PREPARE_REVIEWS_SQL = _normalized_cells_sql(
+    "SELECT review_id AS id, 'text' AS col, reviewText AS v FROM texted "
+    "UNION ALL SELECT review_id, 'summary', summary FROM texted", _SUPPORTED_SQL) + """
+SELECT t.review_id, t.asin, t.reviewerID, t.overall,
+       coalesce(max(n.s) FILTER (WHERE n.col = 'text'), '') || ' ' ||
+       coalesce(max(n.s) FILTER (WHERE n.col = 'summary'), '') AS reviewpool
+FROM texted t JOIN normed n ON n.id = t.review_id
+GROUP BY t.review_id, t.asin, t.reviewerID, t.overall"""
+
+_KEPT_PRODUCTS_SQL = """
+  prows AS (SELECT * FROM products WHERE asin IS NOT NULL
+            AND (title IS NOT NULL OR brand IS NOT NULL OR description IS NOT NULL)),
+  first_rows AS (SELECT asin, min(product_row_id) AS product_row_id FROM prows GROUP BY asin),
+  feats AS (SELECT left(regexp_extract(path, '[^/]*$'), length(regexp_extract(path, '[^/]*$'))
+                   - length(regexp_extract(regexp_extract(path, '[^/]*$'), '^.+(\\.[^.]*)$', 1))) AS stem,
+                   path, features FROM image_features),
+  first_file AS (SELECT stem, arg_min(features, path) AS features FROM feats GROUP BY stem),
+  chosen AS (SELECT p.*, b.features FROM prows p JOIN first_rows f ON f.product_row_id = p.product_row_id
+           JOIN first_file b ON b.stem = p.asin WHERE b.features IS NOT NULL),"""
+
+PREPARE_PRODUCTS_SQL = _normalized_cells_sql(
+    "SELECT product_row_id AS id, 'title' AS col, title AS v FROM chosen "
+    "UNION ALL SELECT product_row_id, 'brand', brand FROM chosen "
+    "UNION ALL SELECT product_row_id, 'description', "
+    "array_to_string(list_filter(description, lambda x: x IS NOT NULL), ' ') FROM chosen", _KEPT_PRODUCTS_SQL) + """,
+  pooled AS (
+    SELECT k.product_row_id, k.asin, k.features,
+           coalesce(max(n.s) FILTER (WHERE n.col = 'title'), '') || ' ' ||
+           coalesce(max(n.s) FILTER (WHERE n.col = 'brand'), '') || ' ' ||
+           coalesce(max(n.s) FILTER (WHERE n.col = 'description'), '') AS wordpool
+    FROM chosen k JOIN normed n ON n.id = k.product_row_id GROUP BY k.product_row_id, k.asin, k.features),
+  stats AS (
+    SELECT list(mean ORDER BY i) AS means, list(std ORDER BY i) AS stds FROM (
+      SELECT i, avg(x) AS mean, stddev_pop(x) AS std
+      FROM (SELECT unnest(features)::DOUBLE AS x, unnest(range(1, len(features) + 1)) AS i FROM pooled)
+      GROUP BY i))
+SELECT product_row_id, asin, wordpool,
+       list_transform(features, lambda x, i: CASE WHEN s.stds[i] = 0 THEN 0.0
+                                                ELSE (x::DOUBLE - s.means[i]) / s.stds[i] END) AS image
+FROM pooled, stats s"""
