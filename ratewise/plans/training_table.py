@@ -69,3 +69,41 @@ def build(prepared_reviews: DataFrame, prepared_products: DataFrame, folder: str
         .select(*COLUMNS)
     )
     return TrainingTable(_store(table, f"{folder}/table"), vocabulary, items, users)
+
+
+def _training_sql() -> str:
+    from ratewise.plans.prepare import PREPARE_PRODUCTS_SQL, PREPARE_REVIEWS_SQL
+
+    return f"""
+WITH j AS (SELECT r.review_id, p.product_row_id, r.asin, r.reviewerID, r.overall, p.image,
+                  r.reviewpool || ' ' || p.wordpool AS t
+           FROM ({PREPARE_REVIEWS_SQL}) r JOIN ({PREPARE_PRODUCTS_SQL}) p ON r.asin = p.asin),
+     n AS (SELECT count(*) AS n FROM j),
+     tf AS (SELECT review_id, term, count(*) AS tf
+            FROM (SELECT review_id, unnest(regexp_extract_all(lower(t), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM j)
+            GROUP BY ALL),
+     voc AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index,
+                    ln((1 + n) / (1 + df)) + 1 AS idf
+             FROM (SELECT term, count(*) AS df FROM tf GROUP BY term), n),
+     w AS (SELECT tf.review_id, v.term_index, tf.tf * v.idf AS w FROM tf JOIN voc v USING (term)),
+     wn AS (SELECT review_id, term_index, w / sqrt(sum(w * w) OVER (PARTITION BY review_id)) AS weight FROM w),
+     vec AS (SELECT review_id, list(term_index ORDER BY term_index) AS terms,
+                    list(weight ORDER BY term_index) AS weights FROM wn GROUP BY review_id),
+     items AS (SELECT asin, CAST(row_number() OVER (ORDER BY asin) - 1 AS INTEGER) AS item_code
+               FROM (SELECT DISTINCT asin FROM j)),
+     users AS (SELECT reviewerID, CAST(row_number() OVER (ORDER BY reviewerID) - 1 AS INTEGER) AS user_code
+               FROM (SELECT DISTINCT reviewerID FROM j))
+"""
+
+
+BUILD_TRAINING_TABLE_SQL = _training_sql() + """
+SELECT j.review_id, j.product_row_id, j.asin, j.reviewerID, i.item_code, u.user_code, j.overall, j.image,
+       coalesce(vec.terms, []::INTEGER[]) AS terms, coalesce(vec.weights, []::DOUBLE[]) AS weights
+FROM j LEFT JOIN vec USING (review_id) JOIN items i USING (asin) JOIN users u USING (reviewerID)
+"""
+
+DATASET_DIMENSIONS_SQL = _training_sql() + """
+SELECT (SELECT count(*) FROM j) AS n_rows, (SELECT count(DISTINCT asin) FROM j) AS n_items,
+       (SELECT count(DISTINCT reviewerID) FROM j) AS n_users, (SELECT count(*) FROM voc) AS text_width,
+       (SELECT CAST(max(len(image)) AS INTEGER) FROM j) AS image_width
+"""
