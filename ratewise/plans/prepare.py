@@ -108,3 +108,16 @@ SELECT product_row_id, asin, wordpool,
        list_transform(features, lambda x, i: CASE WHEN s.stds[i] = 0 THEN 0.0
                                                 ELSE (x::DOUBLE - s.means[i]) / s.stds[i] END) AS image
 FROM pooled, stats s"""
+
+# Five-star rows cut to the rounded mean size of the other rating classes, seed 7.
+REBALANCE_RATINGS_SQL = f"""
+WITH p AS ({PREPARE_REVIEWS_SQL}),
+     m AS (SELECT round_even(avg(c), 0) AS m FROM (
+             SELECT overall, count(*) AS c FROM p WHERE overall IS NOT NULL AND overall <> 5 GROUP BY overall)),
+     tops AS (SELECT review_id, overall,
+                     row_number() OVER (ORDER BY md5('7:' || CAST(review_id AS VARCHAR)), review_id) AS pos
+              FROM p WHERE overall = 5)
+SELECT review_id, overall FROM p WHERE overall IS NULL OR overall <> 5
+UNION ALL
+SELECT review_id, overall FROM tops, m WHERE pos <= coalesce(m.m, 0)
+"""

@@ -107,3 +107,36 @@ SELECT (SELECT count(*) FROM j) AS n_rows, (SELECT count(DISTINCT asin) FROM j)
        (SELECT count(DISTINCT reviewerID) FROM j) AS n_users, (SELECT count(*) FROM voc) AS text_width,
        (SELECT CAST(max(len(image)) AS INTEGER) FROM j) AS image_width
 """
+
+
+def _split_sql(validation: bool) -> str:
+    ranked = (f"SELECT review_id, row_number() OVER (ORDER BY md5('7:' || CAST(review_id AS VARCHAR)), review_id) "
+              f"AS pos, count(*) OVER () AS n FROM ({BUILD_TRAINING_TABLE_SQL})")
+    if not validation:
+        split = "CASE WHEN pos <= ceil(n * 0.2) THEN 'test' ELSE 'train' END"
+    else:
+        split = ("CASE WHEN pos <= ceil(n * 0.2) THEN 'test' "
+                 "WHEN pos - ceil(n * 0.2) <= floor((n - ceil(n * 0.2)) * 0.8) THEN 'fit' ELSE 'validation' END")
+    return f"SELECT review_id, {split} AS split FROM ({ranked})"
+
+
+TRAIN_TEST_SPLIT_SQL = _split_sql(False)
+
+VALIDATION_HOLDOUT_SQL = _split_sql(True)
+
+
+def _stage_sql(stage: str, source: str) -> str:
+    return (f"SELECT '{stage}' AS stage, count(*) AS rows, count(DISTINCT reviewerID) AS users, "
+            f"count(DISTINCT asin) AS items, (SELECT count(*) FROM (SELECT asin FROM {source} WHERE asin IS NOT NULL "
+            f"GROUP BY asin HAVING count(*) < 5)) AS short_items FROM {source}")
+
+
+SUPPORT_FILTER_REPORT_SQL = _training_sql() + """,
+     s_items AS (SELECT * FROM reviews WHERE asin IN (
+                   SELECT asin FROM reviews WHERE asin IS NOT NULL GROUP BY asin HAVING count(*) >= 5)),
+     s_users AS (SELECT * FROM s_items WHERE reviewerID IN (
+                   SELECT reviewerID FROM s_items WHERE reviewerID IS NOT NULL GROUP BY reviewerID HAVING count(*) >= 2)),
+     s_text AS (SELECT * FROM s_users WHERE reviewText IS NOT NULL OR summary IS NOT NULL)
+""" + " UNION ALL ".join(_stage_sql(st, src) for st, src in
+                         [("input", "reviews"), ("items", "s_items"), ("users", "s_users"), ("text", "s_text"),
+                          ("joined", "j")])
