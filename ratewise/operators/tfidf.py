@@ -45,16 +45,24 @@ class TfidfModel:
     n_docs: Column
 
 
-def fit(docs: DataFrame, doc_id: str, text: str, counts: DataFrame | None = None) -> TfidfModel:
-    """Fit vocabulary and idf; every document counts towards N, those without terms included."""
+def fit(docs: DataFrame, doc_id: str, text: str, counts: DataFrame | None = None,
+        indexed: bool = True) -> TfidfModel:
+    """Fit vocabulary and idf; every document counts towards N, those without terms included.
+
+    ``indexed=False`` leaves out ``term_index``, which costs a global ordering
+    of the vocabulary that long-format outputs never use.
+    """
     counts = counts if counts is not None else term_counts(docs, doc_id, text)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     df_terms = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    idf = (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")
+    if not indexed:
+        return TfidfModel(df_terms.select("term", F.col("df").cast("long").alias("df"), idf), n_docs)
     vocab = add_positions(df_terms, [F.col("term").asc()], name="_pos").select(
         "term",
         (F.col("_pos") - 1).cast("int").alias("term_index"),
         F.col("df").cast("long").alias("df"),
-        (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
+        idf,
     )
     return TfidfModel(vocab, n_docs)
 
@@ -64,11 +72,12 @@ def weigh(counts: DataFrame, vocabulary: DataFrame, doc_id: str) -> DataFrame:
 
     Terms outside the vocabulary are ignored.
     """
-    joined = counts.join(vocabulary.select("term", "term_index", "idf"), "term").withColumn(
+    index = ["term_index"] if "term_index" in vocabulary.columns else []
+    joined = counts.join(vocabulary.select("term", *index, "idf"), "term").withColumn(
         "_w", F.col("tf") * F.col("idf")
     )
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(doc_id)))
-    return joined.select(doc_id, "term", "term_index", F.col("tf").cast("long").alias("tf"),
+    return joined.select(doc_id, "term", *index, F.col("tf").cast("long").alias("tf"),
                          (F.col("_w") / norm).alias("weight"))
 
 

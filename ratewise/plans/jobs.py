@@ -7,6 +7,7 @@ three word lists) and run one operator or composite plan over all of them.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,6 @@ def sync_images(spark: SparkSession, folder: str) -> DataFrame:
     New files go to a store folder kept per delivery under the checkpoint
     folder, so a rerun finds them and reports them as present.
     """
-    import hashlib
-
     t = _t(spark, folder)
     store = f"{checkpoint_root(spark).rstrip('/')}/image_store/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
     stored = t.image_files.select("path").unionByName(image_store.list_store(spark, store).select("path"))
@@ -292,14 +291,14 @@ def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     docs = _review_docs(spark, folder)
     counts = tfidf.term_counts(docs, "review_id", "reviewText")
-    model = tfidf.fit(docs, "review_id", "reviewText", counts)
+    model = tfidf.fit(docs, "review_id", "reviewText", counts, indexed=False)
     return tfidf.weigh(counts, model.vocabulary, "review_id").select("review_id", "term", "tf", "weight")
 
 
 def tfidf_top_terms(spark: SparkSession, folder: str, k: int = TOP_TERMS) -> DataFrame:
     docs = _review_docs(spark, folder)
     counts = tfidf.term_counts(docs, "review_id", "reviewText")
-    model = tfidf.fit(docs, "review_id", "reviewText", counts)
+    model = tfidf.fit(docs, "review_id", "reviewText", counts, indexed=False)
     kept = model.vocabulary.join(F.broadcast(tfidf.top_terms(counts, k)), "term")
     return tfidf.weigh(counts, kept, "review_id").select("review_id", "term", "weight")
 
@@ -308,7 +307,7 @@ def tfidf_fit_on_train(spark: SparkSession, folder: str, cutoff: int = FIT_CUTOF
     docs = _review_docs(spark, folder)
     older = docs.where(F.col("unixReviewTime") < cutoff)
     newer = docs.where(F.col("unixReviewTime") >= cutoff)
-    model = tfidf.fit(older, "review_id", "reviewText")
+    model = tfidf.fit(older, "review_id", "reviewText", indexed=False)
     counts = tfidf.term_counts(newer, "review_id", "reviewText")
     return tfidf.weigh(counts, model.vocabulary, "review_id").select("review_id", "term", "tf", "weight")
 
