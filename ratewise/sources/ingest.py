@@ -11,24 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.sources.tables import PRODUCTS, REVIEWS
+from ratewise.sources.tables import PRODUCTS, REVIEWS, spread
 
 REVIEW_COLUMNS = ["review_id", "asin", "reviewerID", "overall", "reviewText", "summary", "unixReviewTime"]
 PRODUCT_COLUMNS = ["product_row_id", "asin", "title", "brand", "description", "imageURLHighRes", "imageURL"]
 
 
-def read_records(spark: SparkSession, path: str, schema, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
-    """Read raw records with a declared schema; malformed records raise."""
+def read_records(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read raw records with a declared schema; malformed records raise.
+
+    A gzipped JSON file is read by one task, so records arriving in fewer
+    splits than the session has cores are spread before further work.
+    """
     reader = spark.read.schema(schema)
     if fmt == "json":
         df = reader.option("mode", "FAILFAST").json(path)
-        if partitions:
-            df = df.repartition(partitions)
     elif fmt == "parquet":
         df = reader.parquet(path)
     else:
         raise ValueError(f"unsupported record format: {fmt}")
-    return df
+    return spread(df)
 
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
