@@ -169,6 +169,10 @@ def user_review_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_review_stats(_t(spark, folder).reviews)
 
 
+def verified_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.verified_rating_gap(_t(spark, folder).reviews)
+
+
 def approx_dataset_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_dimensions(_t(spark, folder).reviews)
 

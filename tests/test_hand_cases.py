@@ -133,3 +133,15 @@ def test_csv_outputs_round_trip(spark):
         sinks.write_full_predictions(full, scratch, ["x"])).first()
     assert json.loads(back["image_json"]) == [0.5, -1.0]
     assert json.loads(back["text_json"]) == {"indices": [0, 3], "values": [0.6, 0.8]}
+
+
+def test_cold_start_share(spark):
+    from ratewise.operators import reports
+
+    training = spark.createDataFrame([(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 2, 0), (5, 1, 2)],
+                                     "review_id long, user_code int, item_code int")
+    splits = spark.createDataFrame([(1, "fit"), (2, "fit"), (3, "test"), (4, "test"), (5, "test")],
+                                   "review_id long, split string")
+    row = reports.cold_start_share(splits, training).first()
+    assert (row["test_rows"], row["unseen_user_rows"], row["unseen_item_rows"], row["cold_rows"]) == (3, 1, 2, 2)
+    assert row["cold_share"] == pytest.approx(2 / 3)
