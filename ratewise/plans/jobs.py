@@ -357,7 +357,8 @@ def support_filter_report(spark: SparkSession, folder: str) -> DataFrame:
     items = filters.min_rows(reviews, "asin", filters.ITEM_MINIMUM)
     users = filters.min_rows(items, "reviewerID", filters.USER_MINIMUM)
     texted = filters.drop_all_null(users, ["reviewText", "summary"])
-    products = prepare.prepare_products(t.products, t.image_features, words).table.select("asin")
+    # Standardising drops no rows, so the pooled products give the joined rows.
+    products = prepare.pooled_products(t.products, t.image_features, words).select("asin")
     joined = texted.join(products, "asin")
     stages = [("input", reviews), ("items", items), ("users", users), ("text", texted), ("joined", joined)]
     out = None

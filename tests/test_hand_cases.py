@@ -143,5 +143,6 @@ def test_cold_start_share(spark):
     splits = spark.createDataFrame([(1, "fit"), (2, "fit"), (3, "test"), (4, "test"), (5, "test")],
                                    "review_id long, split string")
     row = reports.cold_start_share(splits, training).first()
-    assert (row["test_rows"], row["unseen_user_rows"], row["unseen_item_rows"], row["cold_rows"]) == (3, 1, 2, 2)
-    assert row["cold_share"] == pytest.approx(2 / 3)
+    # Row 3 meets an unseen item, row 4 an unseen user, row 5 an unseen item.
+    assert (row["test_rows"], row["unseen_user_rows"], row["unseen_item_rows"], row["cold_rows"]) == (3, 1, 2, 3)
+    assert row["cold_share"] == pytest.approx(1.0)
