@@ -40,23 +40,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, **conf: str) -> S
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and work tables.
+    """The shared folder for checkpoints and work tables, the same in every session.
 
-    Uses the context's checkpoint directory or ``spark.checkpoint.dir``.  When
-    neither is set, the session's warehouse directory (where managed tables
-    live) is used and made the checkpoint directory, with a warning.
+    This is the folder that ``spark.checkpoint.dir`` names, not the random
+    subfolder that Spark adds to it for each context, so a later session finds
+    what an earlier one stored.  Without that setting the context's checkpoint
+    folder is used, or else one in the warehouse folder, with a warning.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_ratewise_checkpoints"
-        log.warning("spark.checkpoint.dir is unset; using %s", configured)
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    current = sc._jsc.sc().getCheckpointDir()
+    if configured:
+        if not current.isDefined():
+            sc.setCheckpointDir(configured)
+        return configured
+    if not current.isDefined():
+        fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ratewise_checkpoints"
+        log.warning("spark.checkpoint.dir is unset; using %s", fallback)
+        sc.setCheckpointDir(fallback)
+        return fallback
+    return current.get()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
