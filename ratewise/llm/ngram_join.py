@@ -43,6 +43,7 @@ from ratewise.llm.word_hash import hash_words, mix, split_at
 WORDS = split_at(" \t\n\v\f\r")
 PARTS = 48
 SPARE_PARTS = 2
+BROADCAST_ROWS = 1_000_000  # of three 64-bit numbers
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 20
 SKETCH = "key long, n_shingles long, node long, tiles array<struct<tile:int,keys:array<long>>>"
@@ -196,6 +197,8 @@ def compare(docs: DataFrame, chosen: DataFrame, law: Likeness, key: str, text: s
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("node", pa.int64()), ("cluster", pa.int64()), ("tile", pa.int32()), ("size", pa.int64()), ("shingles", pa.binary())]))
 
     own_text = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    if chosen.count() <= BROADCAST_ROWS:  # else the texts are shuffled to the candidates
+        chosen = F.broadcast(chosen)
     members = stored(own_text.join(chosen, "key").select("node", "cluster", "text").mapInArrow(run, schema), "candidate-sets")
     sizes = stored(members.groupBy("cluster", "tile").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("shingles")).where("sets > 1").select(
         "cluster", "tile", F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "tile-sizes")
