@@ -46,10 +46,10 @@ def filter_min_support(df: DataFrame, item_min: int = ITEM_MINIMUM, user_min: in
 
 
 def iterated_support_filter(df: DataFrame, item_min: int = ITEM_MINIMUM, user_min: int = USER_MINIMUM,
-                            item: str = "asin", user: str = "reviewerID",
-                            max_rounds: int = 1000) -> tuple[DataFrame, int]:
+                            item: str = "asin", user: str = "reviewerID") -> tuple[DataFrame, int]:
     """Repeat both filters until no row is removed; returns the rows and the number of rounds.
 
+    Every round but the last removes rows, so the loop ends.
     Each round is checkpointed to the shared checkpoint folder so the lineage
     stays one round deep and a lost executor recomputes one round only.
     """
@@ -57,7 +57,7 @@ def iterated_support_filter(df: DataFrame, item_min: int = ITEM_MINIMUM, user_mi
     current = df.where(F.col(item).isNotNull() & F.col(user).isNotNull()).checkpoint()
     size = current.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         nxt = filter_min_support(current, item_min, user_min, item, user).checkpoint()
         new_size = nxt.count()

@@ -3,9 +3,10 @@
 ``add_positions`` numbers rows 1..n in a total order.  Rows are range
 partitioned on the order (the sort keys plus a unique tie-breaker, so even a
 key holding a third of all rows spreads over many partitions), sorted within
-each partition and numbered locally; a per-partition count, one row per
-partition, gives each partition its offset.  Only that count table, whose
-size is the partition count, is broadcast.
+each partition, numbered locally and stored in the shared work folder.  The
+split points of a range partitioning are sampled, so planning it twice can give
+two layouts; rows and per-partition counts are therefore both read from the
+stored copy.  Only the count table, one row per partition, is broadcast.
 
 Random ranks come from ``md5(seed ':' row_id)``: independent of partitioning
 and of the execution, so a sample or split is reproducible from its seed.
@@ -18,6 +19,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import work_dir
+
 _LOCAL_BITS = 33
 
 
@@ -27,13 +30,17 @@ def add_positions(df: DataFrame, order: list[Column], name: str = "position", to
 
     With ``total``, also add the row count of ``df`` under that name.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_dir(spark, "positions")
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rk_id", F.monotonically_increasing_id())
         .withColumn("_rk_part", F.shiftrightunsigned(F.col("_rk_id"), _LOCAL_BITS))
+        .write.parquet(path)
     )
+    ranged = spark.read.parquet(path)
     counts = ranged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     whole = Window.partitionBy(F.lit(0))
     offsets = counts.select(

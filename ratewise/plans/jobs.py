@@ -380,21 +380,22 @@ def validation_holdout(spark: SparkSession, folder: str, seed: int = SEED) -> Da
 
 # ---- streams over the delivery's tables --------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_dir(spark, "streams", name)
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Table and checkpoint of a stream over one delivery, the same in every session, so that a restart resumes."""
+    base = f"{checkpoint_root(spark).rstrip('/')}/streams/{hashlib.sha1(folder.encode()).hexdigest()[:16]}/{name}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_item_support(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_dirs(spark, "item_support")
+    table, checkpoint = _stream_dirs(spark, folder, "item_support")
     return streams.item_support(spark, f"{folder}/reviews.parquet", table, checkpoint)
 
 
 def stream_image_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_dirs(spark, "image_manifest")
+    table, checkpoint = _stream_dirs(spark, folder, "image_manifest")
     return streams.download_targets(spark, f"{folder}/products.parquet", table, checkpoint)
 
 
 def stream_normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    table, checkpoint = _stream_dirs(spark, "normalize_reviews")
+    table, checkpoint = _stream_dirs(spark, folder, "normalize_reviews")
     return streams.normalized_reviews(spark, f"{folder}/reviews.parquet", _words(_t(spark, folder)), table, checkpoint)

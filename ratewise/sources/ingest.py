@@ -8,9 +8,10 @@ the records are repartitioned before any further work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import work_dir
 from ratewise.sources.tables import PRODUCTS, REVIEWS, spread
 
 REVIEW_COLUMNS = ["review_id", "asin", "reviewerID", "overall", "reviewText", "summary", "unixReviewTime"]
@@ -27,6 +28,9 @@ def read_records(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     if fmt == "json":
         df = reader.option("mode", "FAILFAST").json(path)
     elif fmt == "parquet":
+        missing = set(schema.names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         df = reader.parquet(path)
     else:
         raise ValueError(f"unsupported record format: {fmt}")
@@ -55,6 +59,29 @@ def ingest_products(spark: SparkSession, source: str, target: str, fmt: str = "p
     return spark.read.parquet(target)
 
 
+def number_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load review lines (JSON, gzipped or not) that carry no row id; ``review_id`` is the line's 0-based place.
+
+    Places count through the files in the order of their names.  Spark reads
+    the lines of a file split in order, so a line's place in its split and the
+    sizes of the splits before it are enough; the latter table has one row per
+    split.  A malformed line raises.
+    """
+    text = "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in REVIEWS if f.name != "review_id") + ">"
+    lines = spark.read.text(source).select(
+        F.from_json("value", text, {"mode": "FAILFAST"}).alias("record"), F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
+    read = work_dir(spark, "review-lines")
+    lines.write.parquet(read)
+    lines = spark.read.parquet(read)
+    splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "split")) - F.col("n")
+    numbered = lines.join(F.broadcast(splits.withColumn("before", before)), ["file", "split"])
+    place = F.col("row") - F.col("first") + F.col("before")
+    numbered.select(place.alias("review_id"), "record.*").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 INGEST_REVIEWS_SQL = """
 SELECT review_id, asin, reviewerID, overall, reviewText, summary, unixReviewTime,
        to_timestamp(unixReviewTime) AS review_ts
