@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +37,16 @@ def filled(column: pa.Array) -> pa.Array:
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text, a null as none."""
     return filled(column).cast(pa.binary()).to_pylist()
+
+
+def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[slice]:
+    """Cut a text column into runs of rows with about ``most`` bytes each, or one longer text, to bound memory."""
+    sizes = pc.binary_length(filled(column)).to_numpy(zero_copy_only=False)
+    start = total = 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > start and total + size > most:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))

@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.corpus import read_table, stored
-from ratewise.llm.word_hash import hash_words, letters_and_digits, mix
+from ratewise.llm.corpus import read_table, slices, stored
+from ratewise.llm.word_hash import Words, hash_words, letters_and_digits, mix
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
@@ -184,9 +184,10 @@ MATCH = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("passages", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
     T.StructField("items", T.ArrayType(T.StringType())),
+    T.StructField("rest", T.StringType()),
 ])
 MATCH_ARROW = pa.struct([("n_words", pa.int64()), ("passages", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                         ("items", pa.list_(pa.string()))])
+                         ("items", pa.list_(pa.string())), ("rest", pa.string())])
 
 
 def item_automata(items: DataFrame, window: int, item: str, text: str) -> Iterator[ItemAutomaton]:
@@ -202,9 +203,33 @@ def item_automata(items: DataFrame, window: int, item: str, text: str) -> Iterat
         yield ItemAutomaton([(n, found.hashes[found.of(i)].tolist()) for i, n in enumerate(names) if n is not None], window)
 
 
+def _matches(automaton: ItemAutomaton, texts: pa.Array, earlier: list[dict | None]) -> pa.Array:
+    """Matches of some texts, joined with those of earlier automata."""
+    words = hash_words(texts, WORDS)
+    rows = []
+    for i, before in enumerate(earlier):
+        spans, names = automaton.match(words.hashes[words.of(i)])
+        if before:
+            spans = _joined(spans + [(p["start"], p["end"]) for p in before["passages"]])
+            names = names | set(before["items"])
+        rows.append({"n_words": int(words.first[i + 1] - words.first[i]), "passages": [{"start": s, "end": e} for s, e in spans],
+                     "items": sorted(names), "rest": _rest(words, i, spans) if spans else None})
+    return pa.array(rows, MATCH_ARROW)
+
+
+def _rest(words: Words, text: int, spans: list[tuple[int, int]]) -> str:
+    """A text without the given words and all that stands between them."""
+    first, at, parts = words.first[text], words.offsets[text], []
+    for start, end in spans:
+        parts.append(words.data[at : words.starts[first + start]].tobytes())
+        at = words.ends[first + end - 1]
+    return b"".join([*parts, words.data[at : words.offsets[text + 1] - 1].tobytes()]).decode()
+
+
 def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: str = "text", item: str = "item_id",
                   item_text: str = "text", name: str = "match") -> DataFrame:
-    """Add ``name``: word count, hit passages as word places, and ids of the items they come from."""
+    """Add ``name``: word count, hit passages as word places, ids of the items they come from,
+    and the text that is left without them (null if nothing was hit)."""
     marked = docs.withColumn(name, F.lit(None).cast(MATCH))
     for turn, automaton in enumerate(item_automata(items, window, item, item_text)):
         if turn:
@@ -213,16 +238,8 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, text:
 
         @F.arrow_udf(MATCH)
         def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-            words = hash_words(texts, WORDS)
-            rows = []
-            for i, before in enumerate(earlier.to_pylist()):
-                spans, names = shared.value.match(words.hashes[words.of(i)])
-                if before:
-                    spans = _joined(spans + [(p["start"], p["end"]) for p in before["passages"]])
-                    names = names | set(before["items"])
-                rows.append({"n_words": int(words.first[i + 1] - words.first[i]),
-                             "passages": [{"start": s, "end": e} for s, e in spans], "items": sorted(names)})
-            return pa.array(rows, MATCH_ARROW)
+            return pa.concat_arrays([pa.array([], MATCH_ARROW), *(
+                _matches(shared.value, texts[part], earlier[part].to_pylist()) for part in slices(texts))])
 
         marked = marked.withColumn(name, match(F.col(text), F.col(name)))
     return marked
@@ -232,28 +249,12 @@ def hit_words(match: str = "match") -> Column:
     return F.aggregate(f"{match}.passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
 
 
-@F.arrow_udf(T.StringType())
-def without_passages(texts: pa.Array, matches: pa.Array) -> pa.Array:
-    """The texts with their marked passages cut out, from the first word's start to the last word's end."""
-    words = hash_words(texts, WORDS)
-    data = words.data.tobytes()
-    out = []
-    for i, match in enumerate(matches.to_pylist()):
-        first, at, parts = words.first[i], words.offsets[i], []
-        for p in match["passages"]:
-            parts.append(data[at : words.starts[first + p["start"]]])
-            at = words.ends[first + p["end"] - 1]
-        out.append(b"".join([*parts, data[at : words.offsets[i + 1] - 1]]).decode())
-    return pa.array(out, pa.string())
-
-
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = MAX_COVERAGE,
                  text: str = "text") -> DataFrame:
     """The documents without benchmark passages; those that are mostly benchmark text go altogether."""
     marked = mark_passages(docs, items, window, text, name="_match")
-    hits = F.size("_match.passages") > 0
     kept = marked.where(hit_words("_match") <= F.lit(max_coverage) * F.col("_match.n_words"))
-    return kept.withColumn(text, F.when(hits, without_passages(F.col(text), F.col("_match"))).otherwise(F.col(text))).drop("_match")
+    return kept.withColumn(text, F.coalesce("_match.rest", F.col(text))).drop("_match")
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

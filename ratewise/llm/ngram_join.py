@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import components
-from ratewise.llm.corpus import read_table, stored
+from ratewise.llm.corpus import read_table, slices, stored
 from ratewise.llm.word_hash import hash_words, mix, split_at
 
 WORDS = split_at(" \t\n\v\f\r")
@@ -81,6 +81,11 @@ class Likeness:
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of every text."""
+    for part in slices(column):
+        yield from _shingle_sets(column[part], length)
+
+
+def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     words = hash_words(column, WORDS)
     for i in range(len(column)):
         own = words.hashes[words.of(i)]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.corpus import read_table
+from ratewise.llm.corpus import read_table, slices
 from ratewise.llm.line_chain import fit, messages, sigmoid
 from ratewise.llm.word_hash import hash_words, split_at
 
@@ -172,7 +172,7 @@ def add_quality(docs: DataFrame, model: QualityModel, text: str = "text", name:
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.score(line_features(texts.slice(lo, 200))) for lo in range(0, len(texts), 200))]), pa.float64())
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(line_features(texts[part])) for part in slices(texts))]), pa.float64())
 
     return docs.withColumn(name, score(F.col(text)))
 
