@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MARKS = ".,;:!?\"')]}|*%&$#"
-MAX_PIECES = 1_000_000
+MAX_PIECES = 700_000
 GROUP_PIECES = 100_000  # pieces looked up at a time
 
 # Byte-level tokenizers write byte b as a printable character: itself where it has one, else 256 onwards in order.
