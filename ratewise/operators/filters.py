@@ -2,9 +2,9 @@
 
 Support counts are grouped aggregates (partially aggregated before the
 shuffle, so a product holding a large share of the reviews costs one partial
-count per task) followed by a left-semi join.  AQE turns the semi join into a
-broadcast join when the qualifying keys are few and splits skewed partitions
-otherwise.  A window count would instead send every row of a hot key to one task.
+count per task), joined back by a join that keeps the rows of such products
+spread over all tasks.  A window count would send every row of a hot key to one
+task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.operators.skew import join_per_key
 from ratewise.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,11 @@ def drop_any_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.na.drop(how="any", subset=cols)
 
 
-def min_rows(df: DataFrame, key: str, k: int) -> DataFrame:
+def min_rows(df: DataFrame, key: str, k: int, row_id: str = "review_id") -> DataFrame:
     """Keep rows whose non-null ``key`` has at least ``k`` rows; null keys are dropped."""
     keyed = df.where(F.col(key).isNotNull())
-    qualified = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(key)
-    return keyed.join(qualified, key, "left_semi").select(*df.columns)
+    qualified = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k)
+    return join_per_key(keyed, qualified, key, "_n", row_id).select(*df.columns)
 
 
 def filter_min_support(df: DataFrame, item_min: int = ITEM_MINIMUM, user_min: int = USER_MINIMUM,

@@ -78,20 +78,21 @@ def stem_tokens(reviews: DataFrame, words: WordLists, column: str = "reviewText"
     return distinct_word_tokens(reviews, words, column).select("token", stem_udf(F.col("token")).alias("stem"))
 
 
-def vocabulary(normed: DataFrame, row_id: str, columns: list[str], rows_name: str) -> DataFrame:
+def vocabulary(normed: DataFrame, columns: list[str], rows_name: str) -> DataFrame:
     """Word counts over space-separated normalised columns.
 
-    Words are first counted per row (no shuffle beyond the row's partition),
-    then summed per word; ``rows_name`` counts rows holding the word.
+    ``rows_name`` counts rows holding the word.  Each row gives its words and,
+    marked, its distinct words, so one shuffle of partial sums per word is all.
     """
     words = F.filter(F.flatten(F.array(*[F.coalesce(F.split(F.col(c), " "), F.array().cast("array<string>"))
                                          for c in columns])), lambda w: F.length(w) > 0)
-    per_row = (
-        normed.select(row_id, F.explode(words).alias("word"))
-        .groupBy(row_id, "word").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return per_row.groupBy("word").agg(
-        F.sum("_n").cast("long").alias("n_occurrences"), F.count(F.lit(1)).cast("long").alias(rows_name)
+    def entries(ws, distinct: int):
+        return F.transform(ws, lambda w: F.struct(w.alias("word"), F.lit(distinct).alias("distinct")))
+
+    listed = normed.select(words.alias("_words")).select(
+        F.inline(F.concat(entries(F.col("_words"), 0), entries(F.array_distinct("_words"), 1))))
+    return listed.groupBy("word").agg(
+        F.sum(1 - F.col("distinct")).cast("long").alias("n_occurrences"), F.sum("distinct").cast("long").alias(rows_name)
     )
 
 

@@ -7,9 +7,9 @@ is the term's place in code-point order.
 
 Plan: explode terms and count them per (document, term) -- map-side partial
 aggregation collapses repeats inside a document before the shuffle; count
-documents per term; join the per-document counts to the vocabulary (AQE
-broadcasts a small vocabulary or splits hot terms of a large one); then
-normalise per document.  A document is never split, and never grows beyond
+documents per term from each document's distinct terms, which shuffles one
+partial count per task and term; join the per-document counts to the
+vocabulary, the commonest terms by broadcast; then normalise per document.  A document is never split, and never grows beyond
 its own text.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import add_positions
+from ratewise.operators.skew import join_per_key
 
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -45,16 +46,17 @@ class TfidfModel:
     n_docs: Column
 
 
-def fit(docs: DataFrame, doc_id: str, text: str, counts: DataFrame | None = None,
-        indexed: bool = True) -> TfidfModel:
+def fit(docs: DataFrame, text: str, indexed: bool = True, counts: DataFrame | None = None) -> TfidfModel:
     """Fit vocabulary and idf; every document counts towards N, those without terms included.
 
     ``indexed=False`` leaves out ``term_index``, which costs a global ordering
-    of the vocabulary that long-format outputs never use.
+    of the vocabulary that long-format outputs never use.  Stored ``term_counts``
+    of the same documents save reading the texts again.
     """
-    counts = counts if counts is not None else term_counts(docs, doc_id, text)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    df_terms = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    distinct = counts if counts is not None else docs.select(
+        F.explode(F.array_distinct(terms_of(F.col(text)))).alias("term"))
+    df_terms = distinct.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf")
     if not indexed:
         return TfidfModel(df_terms.select("term", F.col("df").cast("long").alias("df"), idf), n_docs)
@@ -73,7 +75,7 @@ def weigh(counts: DataFrame, vocabulary: DataFrame, doc_id: str) -> DataFrame:
     Terms outside the vocabulary are ignored.
     """
     index = ["term_index"] if "term_index" in vocabulary.columns else []
-    joined = counts.join(vocabulary.select("term", *index, "idf"), "term").withColumn(
+    joined = join_per_key(counts, vocabulary.select("term", *index, "idf", "df"), "term", "df", doc_id).withColumn(
         "_w", F.col("tf") * F.col("idf")
     )
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(doc_id)))

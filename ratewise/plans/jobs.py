@@ -273,13 +273,13 @@ def pool_product_text(spark: SparkSession, folder: str) -> DataFrame:
 def review_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     normed = textops.normalize_review_text(t.reviews, _words(t))
-    return textops.vocabulary(normed, "review_id", list(textops.REVIEW_TEXT), "n_reviews")
+    return textops.vocabulary(normed, list(textops.REVIEW_TEXT), "n_reviews")
 
 
 def product_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     normed = textops.normalize_product_text(t.products, _words(t))
-    return textops.vocabulary(normed, "product_row_id", list(textops.PRODUCT_TEXT), "n_products")
+    return textops.vocabulary(normed, list(textops.PRODUCT_TEXT), "n_products")
 
 
 # ---- TF-IDF over review texts -------------------------------------------------
@@ -289,20 +289,20 @@ def _review_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return tfidf.fit(_review_docs(spark, folder), "review_id", "reviewText").vocabulary
+    return tfidf.fit(_review_docs(spark, folder), "reviewText").vocabulary
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     docs = _review_docs(spark, folder)
     counts = tfidf.term_counts(docs, "review_id", "reviewText")
-    model = tfidf.fit(docs, "review_id", "reviewText", counts, indexed=False)
+    model = tfidf.fit(docs, "reviewText", indexed=False)
     return tfidf.weigh(counts, model.vocabulary, "review_id").select("review_id", "term", "tf", "weight")
 
 
 def tfidf_top_terms(spark: SparkSession, folder: str, k: int = TOP_TERMS) -> DataFrame:
     docs = _review_docs(spark, folder)
     counts = tfidf.term_counts(docs, "review_id", "reviewText")
-    model = tfidf.fit(docs, "review_id", "reviewText", counts, indexed=False)
+    model = tfidf.fit(docs, "reviewText", indexed=False)
     kept = model.vocabulary.join(F.broadcast(tfidf.top_terms(counts, k)), "term")
     return tfidf.weigh(counts, kept, "review_id").select("review_id", "term", "weight")
 
@@ -311,7 +311,7 @@ def tfidf_fit_on_train(spark: SparkSession, folder: str, cutoff: int = FIT_CUTOF
     docs = _review_docs(spark, folder)
     older = docs.where(F.col("unixReviewTime") < cutoff)
     newer = docs.where(F.col("unixReviewTime") >= cutoff)
-    model = tfidf.fit(older, "review_id", "reviewText", indexed=False)
+    model = tfidf.fit(older, "reviewText", indexed=False)
     counts = tfidf.term_counts(newer, "review_id", "reviewText")
     return tfidf.weigh(counts, model.vocabulary, "review_id").select("review_id", "term", "tf", "weight")
 

@@ -8,6 +8,7 @@ are derived from the stored rows and written beside them.  Later stages
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
 from ratewise.operators import encoding, tfidf
-from ratewise.operators.ranking import add_positions
+from ratewise.session import stored_once
 
 COLUMNS = ["review_id", "product_row_id", "asin", "reviewerID", "item_code", "user_code", "overall", "image",
            "terms", "weights"]
@@ -31,44 +32,37 @@ class TrainingTable:
 
 def join_prepared(prepared_reviews: DataFrame, prepared_products: DataFrame) -> DataFrame:
     """Reviews meet the one prepared row of their product; ``text`` pools both word pools."""
-    return prepared_reviews.join(prepared_products, "asin").select(
-        "review_id", "product_row_id", "asin", "reviewerID", "overall", "image",
+    return prepared_reviews.join(prepared_products.select("product_row_id", "asin", "wordpool"), "asin").select(
+        "review_id", "product_row_id", "asin", "reviewerID", "overall",
         tx.pool(F.col("reviewpool"), F.col("wordpool")).alias("text"),
     )
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def build(prepared_reviews: DataFrame, prepared_products: DataFrame, folder: str) -> TrainingTable:
+    """Build the training table, its vocabulary and code tables, and keep them under ``folder``.
 
+    A run that was stopped goes on from the parts that ``folder`` holds.  Image
+    vectors are the widest column and join last.
+    """
+    spark = prepared_reviews.sparkSession
 
-def build(prepared_reviews: DataFrame, prepared_products: DataFrame, folder: str,
-          max_terms: int | None = None) -> TrainingTable:
-    """Build and write the training table, its vocabulary and code tables under ``folder``.
+    def kept(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        return stored_once(spark, f"{folder}/{name}", make)
 
-    With ``max_terms``, only the most frequent terms are kept (ties to the
-    smaller term), re-indexed in code-point order, and each row's weights are
-    rescaled to unit length over the kept terms.  The model's text layer has
-    one row per term, so this bounds its size on large corpora.
-    """
-    joined = _store(join_prepared(prepared_reviews, prepared_products), f"{folder}/joined")
-    counts = tfidf.term_counts(joined, "review_id", "text")
-    fitted = tfidf.fit(joined, "review_id", "text", counts).vocabulary
-    if max_terms is not None:
-        kept = fitted.join(F.broadcast(tfidf.top_terms(counts, max_terms)), "term").drop("term_index")
-        fitted = add_positions(kept, [F.col("term").asc()], name="_pos").select(
-            "term", (F.col("_pos") - 1).cast("int").alias("term_index"), "df", "idf")
-    vocabulary = _store(fitted, f"{folder}/vocabulary")
-    items = _store(encoding.encode_values(joined, "asin"), f"{folder}/items")
-    users = _store(encoding.encode_values(joined, "reviewerID"), f"{folder}/users")
-    weights = tfidf.weigh(counts, vocabulary, "review_id")
-    vectors = tfidf.sparse_vectors(joined.drop("text"), weights, "review_id")
-    table = (
-        vectors.join(items.select(F.col("value").alias("asin"), F.col("code").alias("item_code")), "asin")
-        .join(users.select(F.col("value").alias("reviewerID"), F.col("code").alias("user_code")), "reviewerID")
-        .select(*COLUMNS)
-    )
-    return TrainingTable(_store(table, f"{folder}/table"), vocabulary, items, users)
+    products = kept("products", lambda: prepared_products)
+    joined = kept("joined", lambda: join_prepared(prepared_reviews, products))
+    counts = kept("term_counts", lambda: tfidf.term_counts(joined, "review_id", "text"))
+    vocabulary = kept("vocabulary", lambda: tfidf.fit(joined, "text", counts=counts).vocabulary)
+    items = kept("items", lambda: encoding.encode_values(joined, "asin"))
+    users = kept("users", lambda: encoding.encode_values(joined, "reviewerID"))
+
+    def table() -> DataFrame:
+        vectors = tfidf.sparse_vectors(joined.drop("text"), tfidf.weigh(counts, vocabulary, "review_id"), "review_id")
+        coded = vectors.join(items.select(F.col("value").alias("asin"), F.col("code").alias("item_code")), "asin").join(
+            users.select(F.col("value").alias("reviewerID"), F.col("code").alias("user_code")), "reviewerID")
+        return coded.join(products.select("product_row_id", "image"), "product_row_id").select(*COLUMNS)
+
+    return TrainingTable(kept("table", table), vocabulary, items, users)
 
 
 def _training_sql() -> str:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +67,18 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark).rstrip("/")
     return "/".join([root, "work", *parts, uuid.uuid4().hex])
+
+
+def stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept under ``path``, which the first run to finish it has stored.
+
+    A run that was stopped while writing leaves an unfinished copy, which is
+    ignored; the table is then made again beside it.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+    if found:
+        return spark.read.parquet(min(f.getPath().getParent().toString() for f in found))
+    copy = f"{path}/{uuid.uuid4().hex}"
+    make().write.parquet(copy)
+    return spark.read.parquet(copy)

@@ -66,7 +66,7 @@ def test_text_cases(spark):
 def test_tfidf_case(spark):
     docs = spark.createDataFrame([(1, "red shoe red"), (2, "red hat"), (3, "x")], "id long, t string")
     counts = tfidf.term_counts(docs, "id", "t")
-    fitted = tfidf.fit(docs, "id", "t", counts)
+    fitted = tfidf.fit(docs, "t")
     idf = {r["term"]: r["idf"] for r in fitted.vocabulary.collect()}
     assert idf == pytest.approx({"red": 1.287682, "hat": 1.693147, "shoe": 1.693147}, abs=1e-6)
     w = {(r["id"], r["term"]): r["weight"] for r in tfidf.weigh(counts, fitted.vocabulary, "id").collect()}
