@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
 from ratewise.operators import catalog, encoding, filters, image_features as imf, images, metrics, ranking, reports
+from ratewise.operators import screening
 from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
@@ -173,6 +174,29 @@ def verified_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.verified_rating_gap(_t(spark, folder).reviews)
 
 
+def vote_weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vote_weighted_ratings(_t(spark, folder).reviews)
+
+
+def review_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Length in normalised words of reviews with a text or summary, per rating."""
+    t = _t(spark, folder)
+    texted = filters.drop_all_null(t.reviews, ["reviewText", "summary"])
+    pool = tx.pool(*[F.col(c) for c in textops.REVIEW_TEXT])
+    words = F.size(F.filter(F.split(pool, " "), lambda w: F.length(w) > 0))
+    lengths = textops.normalize_columns(texted, textops.REVIEW_TEXT, _words(t)).select("overall", words.alias("words"))
+    return reports.length_stats(lengths, "overall", "words")
+
+
+def screen_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Write usable reviews and quarantined ones apart, and log how many rows each reason holds back."""
+    t = _t(spark, folder)
+    out = work_dir(spark, "screened-reviews")
+    screened = screening.screen(t.reviews, t.products, out)
+    log.warning("reviews screened into %s: %s", out, {r["reason"]: r["count"] for r in screening.reason_counts(screened).collect()})
+    return screened.select("review_id", "reasons")
+
+
 def approx_dataset_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_dimensions(_t(spark, folder).reviews)
 
@@ -322,9 +346,14 @@ def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- preparation and the training table ----------------------------------------
 
-def prepare_products(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_products(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Prepared products; the mean and deviation per image position are kept under ``out`` for new vectors."""
     t = _t(spark, folder)
-    return prepare.prepare_products(t.products, t.image_features, _words(t)).table
+    prepared = prepare.prepare_products(t.products, t.image_features, _words(t))
+    out = out or work_dir(spark, "prepared-products")
+    prepared.stats.write.parquet(f"{out}/image_stats")
+    log.warning("image statistics stored in %s/image_stats", out)
+    return prepared.table
 
 
 def prepare_reviews(spark: SparkSession, folder: str) -> DataFrame:

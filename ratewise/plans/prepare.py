@@ -109,6 +109,17 @@ SELECT product_row_id, asin, wordpool,
                                                 ELSE (x::DOUBLE - s.means[i]) / s.stds[i] END) AS image
 FROM pooled, stats s"""
 
+REVIEW_LENGTH_STATS_SQL = _normalized_cells_sql(
+    "SELECT review_id AS id, 'text' AS col, reviewText AS v FROM texted "
+    "UNION ALL SELECT review_id, 'summary', summary FROM texted",
+    " texted AS (SELECT * FROM reviews WHERE reviewText IS NOT NULL OR summary IS NOT NULL),") + """,
+  lengths AS (SELECT t.review_id, t.overall,
+                     CAST(sum(len(list_filter(string_split(coalesce(n.s, ''), ' '), lambda w: w <> ''))) AS BIGINT) AS l
+              FROM texted t JOIN normed n ON n.id = t.review_id GROUP BY t.review_id, t.overall)
+SELECT overall, count(*) AS n_reviews, avg(l) AS mean_words, min(l) AS min_words, quantile_disc(l, 0.5) AS p50_words,
+       quantile_disc(l, 0.9) AS p90_words, quantile_disc(l, 0.99) AS p99_words, max(l) AS max_words
+FROM lengths GROUP BY overall"""
+
 # Five-star rows cut to the rounded mean size of the other rating classes, seed 7.
 REBALANCE_RATINGS_SQL = f"""
 WITH p AS ({PREPARE_REVIEWS_SQL}),
