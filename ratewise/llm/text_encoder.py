@@ -2,26 +2,45 @@
 
 A byte-level BPE tokenizer splits a text before it merges bytes, and a single
 space before a word always starts a new split.  So a text's ids are the ids of
-its space-separated pieces in a row, and each distinct piece needs encoding
-only once.  Where white space stands on both sides of a space this does not
-hold; such texts, and those of other kinds of tokenizers, are encoded whole.
+its space-separated pieces in a row, and each distinct piece of a group of
+texts needs encoding only once.  Where white space stands on both sides of a
+space this does not hold; such texts, those with added tokens in them, and
+those of other kinds of tokenizers, are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-MARKS = ".,;:!?\"')]}|*%&$#"
-MAX_PIECES = 700_000
-GROUP_PIECES = 100_000  # pieces looked up at a time
-
+# The splits of byte-level tokenizers: contractions, letters, numbers, other signs, white space.
+SPLITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters whose class is the same in every version of Unicode; pieces with others leave splitting to the tokenizer.
+SETTLED = "^[\t\n\r!-~¡-ɏ]+$"
 # Byte-level tokenizers write byte b as a printable character: itself where it has one, else 256 onwards in order.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+BYTE_SIGNS = np.arange(256, dtype="<u4")
+_unprintable = np.array([b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b >= 174)])
+BYTE_SIGNS[_unprintable] = 256 + np.arange(len(_unprintable))
+DIVIDER = "\0"
+BYTE_SIGNS[ord(DIVIDER)] = ord(DIVIDER)  # never in settled pieces
+MAX_SPLITS = 1_000_000  # kept from group to group, all forgotten when there are more
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _pick(ids: np.ndarray, sizes: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The ids of the given entries in a row, where ``ids`` holds ``sizes`` ids of each entry."""
+    counts = sizes[entries]
+    shift = (np.cumsum(sizes) - sizes)[entries] - (np.cumsum(counts) - counts)
+    return ids[np.repeat(shift, counts) + np.arange(int(counts.sum()))]
 
 
 class TextEncoder:
@@ -29,99 +48,88 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             definition = f.read()
         self.tokenizer = Tokenizer.from_str(definition)
-        split = json.loads(definition).get("pre_tokenizer") or {}
-        self.by_piece = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-        self.marks: dict[str, list[int]] = {}
-        self._forget_pieces()
-
-    def _forget_pieces(self) -> None:
-        self.pieces: dict[str, int] = {}
-        self.flat = np.zeros(1 << 16, dtype=np.uint32)
-        self.starts = self.sizes = np.zeros(0, dtype=np.int64)  # of each piece's ids in ``flat``
-        self.open = np.zeros((0, 2), dtype=bool)  # white space or nothing at its start, its end
-        self.used = 0
-
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = json.loads(definition)
+        split = parts.get("pre_tokenizer") or {}
+        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                         and not split.get("add_prefix_space") and not parts.get("normalizer"))
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.splits: dict[str, int] = {}
+        self.ids = np.zeros(0, dtype=np.uint32)
+        self.sizes = np.zeros(0, dtype=np.int64)  # number of ids of each split
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text."""
-        if not self.by_piece:
-            rows = self.whole(texts)
-            sizes = np.array([len(r) for r in rows], dtype=np.int64)
-            return np.fromiter((i for r in rows for i in r), dtype=np.uint32, count=int(sizes.sum())), sizes
-        parts: list[np.ndarray] = []
-        sizes: list[np.ndarray] = []
-        at = 0
-        while at < len(texts):
-            end, pieces = at, 0
-            while end < len(texts) and (end == at or pieces < GROUP_PIECES):
-                pieces += texts[end].count(" ")
-                end += 1
-            ids, counts = self._encode_group(texts[at:end])
-            parts.append(ids)
-            sizes.append(counts)
-            at = end
-        return (np.concatenate(parts), np.concatenate(sizes)) if parts else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
-
-    def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [t.split(" ") for t in texts]
-        heads = [s[0] for s in split]
-        # The piece before the first space has no space of its own, so it is encoded apart.
-        head_ids = self.whole(heads)
-        rest = list(chain.from_iterable(islice(s, 1, None) for s in split))
-        lengths = np.array([len(s) - 1 for s in split], dtype=np.int64)
-        missing = set(rest).difference(self.pieces)
-        if len(self.pieces) + len(missing) > MAX_PIECES:
-            self._forget_pieces()
-            missing = set(rest)
+        rows = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.array([len(r) for r in rows], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(rows), dtype=np.uint32, count=int(sizes.sum())), sizes
+
+    def _settled(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``whole``, for settled pieces without outer white space, each with a space before it."""
+        if not pieces:
+            return self.whole([])
+        splits = SPLITS.findall(" " + " ".join(pieces))
+        missing = set(splits).difference(self.splits)
+        if len(self.splits) + len(missing) > MAX_SPLITS:
+            self._forget()
+            missing = set(splits)
         self._learn(list(missing))
-        slots = np.fromiter(map(self.pieces.__getitem__, rest), dtype=np.int64, count=len(rest))
-        first = np.cumsum(lengths) - lengths
-        before = np.zeros(len(rest), dtype=bool)
-        before[1:] = self.open[slots[:-1], 1]
-        some = lengths > 0
-        before[first[some]] = [h != "" and h[-1].isspace() for h, more in zip(heads, some) if more]
-        unsafe = np.unique(np.searchsorted(first + lengths, np.flatnonzero(before & self.open[slots, 0]), side="right"))
-
-        counts = self.sizes[slots]
-        places = np.repeat(self.starts[slots] - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
-        ids = self.flat[places]
-        totals = np.concatenate([[0], np.cumsum(counts)])
-        bounds = np.stack([totals[first], totals[first + lengths]], axis=1)
-        rows = [part for h, (lo, hi) in zip(head_ids, bounds) for part in (np.array(h, dtype=np.uint32), ids[lo:hi])]
-        for i, exact in zip(unsafe, self.whole([texts[i] for i in unsafe])):
-            rows[2 * i], rows[2 * i + 1] = np.array(exact, dtype=np.uint32), ids[:0]
-        sizes = np.array([len(r) for r in rows], dtype=np.int64).reshape(-1, 2).sum(axis=1)
-        return np.concatenate(rows), sizes
-
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of words with a space before them; letters alone are one split and go straight to the merges."""
+        order = np.fromiter(map(self.splits.__getitem__, splits), dtype=np.int64, count=len(splits))
+        starts = np.flatnonzero(np.fromiter((s[0] == " " for s in splits), dtype=bool, count=len(splits)))
+        return _pick(self.ids, self.sizes, order), np.add.reduceat(self.sizes[order], starts)
+
+    def _learn(self, splits: list[str]) -> None:
+        """Merge the bytes of new splits."""
+        if not splits:
+            return
         merge = self.tokenizer.model.tokenize
-        space = BYTE_SIGNS[32]
-        plain = [w.isalpha() for w in words]
-        other = iter(self.whole([" " + w for w, p in zip(words, plain) if not p]))
-        signs = (chr(space) + (w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_SIGNS)) for w in words)
-        return [[t.id for t in merge(s)] if p else next(other) for s, p in zip(signs, plain)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces with the space before them; marks after a letter or digit are a split of their own."""
-        stems = [p.rstrip(MARKS) for p in pieces]
-        stems = [s if s and s[-1].isalnum() else p for s, p in zip(stems, pieces)]
-        marks = [p[len(s) :] for s, p in zip(stems, pieces)]
-        new = list(dict.fromkeys(stems))
-        words = dict(zip(new, self._word_ids(new)))
-        unseen = [m for m in dict.fromkeys(marks) if m not in self.marks]
-        self.marks.update(zip(unseen, self.whole(unseen)))
-        rows = [words[s] + self.marks[m] if m else words[s] for s, m in zip(stems, marks)]
-        sizes = np.array([len(r) for r in rows], dtype=np.int64)
-        lo, hi = self.used, self.used + int(sizes.sum())
-        while hi > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.flat[lo:hi] = np.fromiter(chain.from_iterable(rows), dtype=np.uint32, count=hi - lo)
-        self.starts = np.concatenate([self.starts, lo + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        edges = np.array([(p == "" or p[0].isspace(), p == "" or p[-1].isspace()) for p in pieces], dtype=bool)
-        self.open = np.concatenate([self.open, edges.reshape(-1, 2)])
-        self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces))))
-        self.used = hi
+        ids: list[int] = []
+        sizes: list[int] = []
+        text = np.frombuffer(DIVIDER.join(splits).encode(), dtype=np.uint8)
+        for signs in BYTE_SIGNS[text].tobytes().decode("utf-32-le").split(DIVIDER):
+            tokens = merge(signs)
+            ids.extend([t.id for t in tokens])
+            sizes.append(len(tokens))
+        self.splits.update(zip(splits, range(len(self.splits), len(self.splits) + len(splits))))
+        self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.uint32)])
+        self.sizes = np.concatenate([self.sizes, np.array(sizes, dtype=np.int64)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``whole``, for a column without nulls."""
+        if not self.by_piece or not len(texts):
+            return self.whole(_strings(texts))
+        split = pc.split_pattern(texts, " ")
+        lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        slots = coded.indices.to_numpy()
+        heads = np.cumsum(lengths) - lengths  # the piece before the first space has no space of its own
+        follows = np.ones(len(slots), dtype=bool)
+        follows[heads] = False
+
+        pieces = _strings(coded.dictionary)
+        opens = np.array([not p or p[0].isspace() for p in pieces])
+        closes = np.array([not p or p[-1].isspace() for p in pieces])
+        clash = np.flatnonzero(closes[slots[:-1]] & opens[slots[1:]] & follows[1:]) + 1
+        unsafe = np.zeros(len(texts), dtype=bool)
+        unsafe[np.searchsorted(heads, clash, side="right") - 1] = True
+        for token in self.added:
+            unsafe |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+
+        # Entries: pieces that follow a space, then one per text for its head, or for all of it where unsafe.
+        follows &= np.repeat(~unsafe, lengths)
+        used = np.zeros(len(pieces), dtype=bool)
+        used[slots[follows]] = True
+        settled = pc.match_substring_regex(coded.dictionary, SETTLED).to_numpy(zero_copy_only=False) & ~opens & ~closes
+        near, far = np.flatnonzero(used & settled), np.flatnonzero(used & ~settled)
+        first = [texts[i].as_py() if whole else pieces[slots[head]] for i, (head, whole) in enumerate(zip(heads, unsafe))]
+        parts = [self._settled([pieces[i] for i in near]), self.whole([" " + pieces[i] for i in far]), self.whole(first)]
+        entry = np.zeros(len(pieces), dtype=np.int64)
+        entry[np.concatenate([near, far])] = np.arange(len(near) + len(far))
+        entries = entry[slots]
+        entries[heads] = len(near) + len(far) + np.arange(len(texts))
+        follows[heads] = True
+
+        ids, sizes = (np.concatenate(p) for p in zip(*parts))
+        return _pick(ids, sizes, entries[follows]), np.add.reduceat(np.where(follows, sizes[entries], 0), heads)

@@ -29,20 +29,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.corpus import filled, read_table
+from ratewise.llm.corpus import filled, read_table, slices
 from ratewise.llm.huffman import STRIDE, Codebook, checkpoint_runs, code_lengths
 from ratewise.llm.text_encoder import TextEncoder
 from ratewise.session import work_dir
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
+GROUP_BYTES = 1 << 22  # of texts encoded at a time
 TOKENIZER = "byte_bpe_50k.json"
 BLOCKS = ("part int, first_id long, keys array<long>, sizes array<long>, checkpoints binary, payload binary")
 _encoders: dict[str, TextEncoder] = {}
 
 
 def _encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer file, kept between tasks for the words it has learnt."""
+    """The worker's encoder for a tokenizer file, kept between tasks for the splits it has learnt."""
     if path not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders[path] = TextEncoder(path)
@@ -55,9 +56,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, key: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                part = batch.slice(lo, 500)
-                ids, sizes = encoder.encode(filled(part.column(1)).to_pylist())
+            for rows in slices(batch.column(1), GROUP_BYTES):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                ids, sizes = encoder.encode(filled(part.column(1)))
                 ends = np.cumsum(sizes)
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
