@@ -30,42 +30,41 @@ def _chunks(data: bytes):
         at += 12 + length
 
 
-def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a.astype(np.int32) + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-    return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+def _add_predictions(kind: int, line: bytes, above: bytes, bpp: int) -> bytearray:
+    """Undo the average (3) or Paeth (4) filter, where every byte depends on the one restored before it."""
+    cur = bytearray(bpp) + line  # zeros stand left of the first pixel
+    above = bytes(bpp) + above
+    for i in range(bpp, len(cur)):
+        left, up = cur[i - bpp], above[i]
+        if kind == 3:
+            pred = (left + up) >> 1
+        else:
+            corner = above[i - bpp]
+            pa, pb, pc = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            pred = left if pa <= pb and pa <= pc else up if pb <= pc else corner
+        cur[i] = (cur[i] + pred) & 0xFF
+    return cur[bpp:]
 
 
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     """Undo the per-row filters of every complete row; missing rows stay 0."""
     out = np.zeros((height, stride), dtype=np.uint8)
-    rows = min(height, len(raw) // (stride + 1))
-    prev = np.zeros(stride, dtype=np.int32)
-    for r in range(rows):
+    above = np.zeros(stride, dtype=np.uint8)
+    for r in range(min(height, len(raw) // (stride + 1))):
         start = r * (stride + 1)
-        ftype = raw[start]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=start + 1).astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (1, 3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for i in range(stride):
-                left = cur[i - bpp] if i >= bpp else 0
-                if ftype == 1:
-                    pred = left
-                elif ftype == 3:
-                    pred = (left + prev[i]) >> 1
-                else:
-                    upleft = prev[i - bpp] if i >= bpp else 0
-                    pa, pb, pc = abs(prev[i] - upleft), abs(left - upleft), abs(left + prev[i] - 2 * upleft)
-                    pred = left if (pa <= pb and pa <= pc) else (prev[i] if pb <= pc else upleft)
-                cur[i] = (line[i] + pred) & 0xFF
+        kind = raw[start]
+        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=start + 1)
+        if kind == 0:
+            out[r] = line
+        elif kind == 1:
+            out[r] = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            out[r] = line + above
+        elif kind in (3, 4):
+            out[r] = np.frombuffer(_add_predictions(kind, line.tobytes(), above.tobytes(), bpp), dtype=np.uint8)
         else:
             break
-        out[r] = cur
-        prev = cur
+        above = out[r]
     return out
 
 
