@@ -1,21 +1,25 @@
 """Find licence notices in documents and tell which licence they name.
 
-Lines that mention a licence are compressed twice with zstandard: plainly, and
-with each known notice as a raw dictionary.  The notice that shortens a line
-most is its best match.  The match is then confirmed by comparing the wording:
-the words that differ are reported, and a notice counts only if most of its
-words are there in order and all that tell it apart (names and versions) agree.
+Each known notice has a word that must be there.  Around every such word a short
+block of the text is compressed with zstandard: plainly, and with each possible
+notice as a raw dictionary.  The notice that shortens the block most is tried
+first.  A match is confirmed by comparing the wording: the words that differ are
+reported, and a notice counts only if most of its words are there in order and
+all that tell it apart (names and versions) agree.  Blocks are made of words, so
+neither the length of a line nor its breaks and comment signs matter.
 
 Defined cases: a null or empty text has no notices; of notices that shorten a
-line equally the first in ``NOTICES`` wins; repeated lines are each reported;
-documents without notices have an empty list; an empty table gives an empty
-result; other columns are not read.
+block equally the first in ``NOTICES`` wins; every notice of a text is reported,
+repeated ones too, but words that name a licence count for one notice only, so
+of two versions given for one name the first is reported; documents without
+notices have an empty list; an empty table gives an empty result; other columns
+are not read.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import zstandard
@@ -39,55 +43,105 @@ NOTICES = {
 }
 COMMON = set("a an and any are by conditions copy form free in is license licensed met of or public released source subject terms that the this to under use with work version v".split())
 CUES = "(?i)licen[sc]e|creative commons|permission is|redistribution"
+# Between the words that name a licence, these name another one.
+OTHER_NAMES = set("affero alike apache bsd commercial derivatives eclipse isc lesser library mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
 LEAST_WORDING = 0.8
+# An agreeing word is worth a gap of so many added words.
+WORD_WORTH = 6
 LEVEL = 3
-WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[A-Za-z]+")
 FOUND = T.ArrayType(T.StructType([
     T.StructField("licence", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
     T.StructField("saved", T.IntegerType()), T.StructField("missing", T.ArrayType(T.StringType())), T.StructField("added", T.ArrayType(T.StringType()))]))
 
 
+def plain_word(word: str) -> str:
+    """A word in lower case; 3.0 and 3 are one version, licence and license one word."""
+    return re.sub(r"(\.0)+$", "", word.lower()).replace("licenc", "licens")
+
+
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [plain_word(w) for w in WORD.findall(text)]
+
+
+def agreeing(notice: list[str], words: list[str]) -> list[tuple[int, int]]:
+    """Places of the words that agree in order, for texts that both go on from a common word."""
+    worth = [[0] * (len(words) + 1) for _ in range(len(notice) + 1)]
+    for i in reversed(range(len(notice))):
+        row, below = worth[i], worth[i + 1]
+        for j in reversed(range(len(words))):
+            row[j] = max(0, below[j], row[j + 1] - 1, WORD_WORTH + below[j + 1] if notice[i] == words[j] else 0)
+    pairs, i, j = [], 0, 0
+    while i < len(notice) and j < len(words) and worth[i][j]:
+        if notice[i] == words[j] and worth[i][j] == WORD_WORTH + worth[i + 1][j + 1]:
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        elif worth[i][j] == worth[i + 1][j]:
+            i += 1
+        else:
+            j += 1
+    return pairs
+
+
+class Notice:
+    def __init__(self, licence: str, text: str) -> None:
+        self.licence, self.words = licence, words_of(text)
+        self.names = {w for w in self.words if w not in COMMON}
+        self.anchor = max(sorted(self.names), key=len)
+        self.at = self.words.index(self.anchor)
+        self.reach = 2 * len(self.words) + 16
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
+            " ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def compare(self, words: list[str], at: int) -> dict | None:
+        """The confirmed notice whose anchor is word ``at``: its agreeing, missing and added words."""
+        before = agreeing(self.words[: self.at][::-1], words[max(0, at - self.reach) : at][::-1])
+        after = agreeing(self.words[self.at + 1 :], words[at + 1 : at + 1 + self.reach])
+        pairs = [(self.at - 1 - i, at - 1 - j) for i, j in reversed(before)] + [(self.at, at)] + [(self.at + 1 + i, at + 1 + j) for i, j in after]
+        kept, places = {i for i, _ in pairs}, {j for _, j in pairs}
+        missing = [w for i, w in enumerate(self.words) if i not in kept]
+        if len(kept) < LEAST_WORDING * len(self.words) or any(w not in COMMON for w in missing):
+            return None
+        named = [j for i, j in pairs if self.words[i] in self.names]
+        if any(j not in places and (words[j] in OTHER_NAMES or words[j][0].isdigit()) for j in range(named[0], named[-1])):
+            return None
+        first, last = pairs[0][1], pairs[-1][1]
+        return {"first": first, "last": last, "named": named, "missing": missing, "added": [words[j] for j in range(first, last) if j not in places]}
 
 
 class NoticeMatcher:
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
-        self.known = [(name, words_of(text), zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, texts in NOTICES.items() for text in texts]
-
-    def saved(self, line: bytes) -> list[int]:
-        """Bytes that each notice saves when it serves as the dictionary."""
-        size = len(self.plain.compress(line))
-        return [size - len(c.compress(line)) for _, _, c in self.known]
-
-    def match(self, line: str) -> dict | None:
-        """The confirmed notice of a line."""
-        saved = self.saved(line.encode())
-        for at in sorted(range(len(saved)), key=lambda i: -saved[i]):
-            if saved[at] <= 0:
-                return None
-            name, notice, _ = self.known[at]
-            words = words_of(line)
-            same = difflib.SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks()
-            kept = [i for a, _, n in same for i in range(a, a + n)]
-            missing = [w for i, w in enumerate(notice) if i not in set(kept)]
-            if len(kept) < LEAST_WORDING * len(notice) or any(w not in COMMON for w in missing):
-                continue
-            first, last = same[0].b, same[-2].b + same[-2].size
-            inside = {i for _, b, n in same for i in range(b, b + n)}
-            return {"licence": name, "saved": saved[at], "missing": missing, "added": [words[i] for i in range(first, last) if i not in inside]}
-        return None
+        self.known = defaultdict(list)
+        for licence, texts in NOTICES.items():
+            for text in texts:
+                notice = Notice(licence, text)
+                self.known[notice.anchor].append(notice)
+
+    def match(self, words: list[str]) -> list[dict]:
+        """The confirmed notices of a text's words."""
+        possible = []
+        for at, word in enumerate(words):
+            for notice in self.known.get(word, ()):
+                block = words[max(0, at - notice.reach) : at + 1 + notice.reach]
+                if notice.names <= set(block) and re.search(CUES, line := " ".join(block)) and (match := notice.compare(words, at)):
+                    saved = len(self.plain.compress(line.encode())) - len(notice.compressor.compress(line.encode()))
+                    possible.append(match | {"licence": notice.licence, "saved": saved})
+        found, taken = [], set()
+        for match in sorted(possible, key=lambda m: -m["saved"]):
+            if taken.isdisjoint(match["named"]):
+                taken.update(match["named"])
+                found.append(match)
+        return sorted(found, key=lambda m: m["first"])
 
 
 def notices(text: str, matcher: NoticeMatcher) -> list[dict]:
-    """Notices of a text, with the places of their lines."""
-    found, at = [], 0
-    for line in text.split("\n"):
-        if re.search(CUES, line) and (match := matcher.match(line)):
-            found.append(match | {"start": at, "end": at + len(line)})
-        at += len(line) + 1
+    """Notices of a text with their places, each up to its closing full stop."""
+    places = [m.span() for m in WORD.finditer(text)]
+    found = []
+    for match in matcher.match([plain_word(text[a:b]) for a, b in places]):
+        end = places[match["last"]][1]
+        found.append({k: match[k] for k in ("licence", "saved", "missing", "added")} | {"start": places[match["first"]][0], "end": end + text.startswith(".", end)})
     return found
 
 

@@ -193,3 +193,12 @@ def test_licence_notices(spark):
     assert [(n.licence, n.start, n.end) for n in found[1]] == [("CC-BY-NC-4.0", 4, 32)]
     assert [(n.licence, n.added) for n in found[2]] == [("Apache-2.0", ["the", "terms", "of"])]
     assert found[3] == [] and not found[4]
+
+
+def test_licence_notices_in_long_lines():
+    rng, matcher = random.Random(3), licences.NoticeMatcher()
+    words = ["".join(rng.choices("abcdefghijklm", k=rng.randint(2, 9))) for _ in range(6000)]
+    given = {1000: ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), 3000: ("MIT", "Released under the MIT License."), 3001: ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")}
+    text = " ".join(given[i][1] if i in given else w for i, w in enumerate(words))
+    assert [(n["licence"], text[n["start"] : n["end"]]) for n in licences.notices(text, matcher)] == list(given.values())
+    assert licences.notices("Licensed under CC BY-ND 4.0.", matcher) == []
