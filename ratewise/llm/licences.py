@@ -11,9 +11,10 @@ neither the length of a line nor its breaks and comment signs matter.
 Defined cases: a null or empty text has no notices; of notices that shorten a
 block equally the first in ``NOTICES`` wins; every notice of a text is reported,
 repeated ones too, but words that name a licence count for one notice only, so
-of two versions given for one name the first is reported; documents without
-notices have an empty list; an empty table gives an empty result; other columns
-are not read.
+of two versions given for one name the first is reported; the opening that the
+BSD licences share counts as BSD-3-Clause if no further conditions follow;
+documents without notices have an empty list; an empty table gives an empty
+result; other columns are not read.
 """
 
 from __future__ import annotations
@@ -30,25 +31,39 @@ from pyspark.sql import types as T
 from ratewise.llm.corpus import read_table
 
 # Usual notices by SPDX identifier.
+FSF = "under the terms of the GNU {} License as published by the Free Software Foundation, version {} of the License"
+CREATIVE = "This work is licensed under a Creative Commons {} 4.0 International License."
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", FSF.format("General Public", 3)],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", FSF.format("General Public", 2)],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", FSF.format("Lesser General Public", 3)],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.", FSF.format("Lesser General Public", 2.1)],
+    "LGPL-2.0": ["Licensed under the GNU Library General Public License, version 2.", FSF.format("Library General Public", 2)],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.", FSF.format("Affero General Public", 3)],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
+    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", CREATIVE.format("Attribution")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", CREATIVE.format("Attribution-ShareAlike")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", CREATIVE.format("Attribution-NonCommercial")],
 }
-COMMON = set("a an and any are by conditions copy form free in is license licensed met of or public released source subject terms that the this to under use with work version v".split())
-CUES = "(?i)licen[sc]e|creative commons|permission is|redistribution"
+COMMON = set("a an and any are as available by conditions copy form foundation free in into is license licensed made met of or public published released software source subject terms that the this to under use with work version v".split())
+# Words may be parted by line breaks and comment signs.
+CUES = r"(?i)licen[sc]e|creative\W+commons|permission\W+(is|to)\b|redistribution|unencumbered"
 # Between the words that name a licence, these name another one.
 OTHER_NAMES = set("affero alike apache bsd commercial derivatives eclipse isc lesser library mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
 LEAST_WORDING = 0.8
 # An agreeing word is worth a gap of so many added words.
 WORD_WORTH = 6
 LEVEL = 3
+# The conditions of a BSD licence, with room for long names, are shorter.
+BSD_WORDS = 400
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[A-Za-z]+")
 FOUND = T.ArrayType(T.StructType([
     T.StructField("licence", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
@@ -83,6 +98,14 @@ def agreeing(notice: list[str], words: list[str]) -> list[tuple[int, int]]:
     return pairs
 
 
+def bsd_licence(after: list[str]) -> str:
+    """Which BSD licence goes on with these words after the opening that all of them share."""
+    conditions, disclaimer, _ = " ".join(after[:BSD_WORDS]).partition("this software is provided")
+    if "advertising materials mentioning" in conditions:
+        return "BSD-4-Clause"
+    return "BSD-2-Clause" if disclaimer and "endorse or promote" not in conditions else "BSD-3-Clause"
+
+
 class Notice:
     def __init__(self, licence: str, text: str) -> None:
         self.licence, self.words = licence, words_of(text)
@@ -129,8 +152,11 @@ class NoticeMatcher:
                     possible.append(match | {"licence": notice.licence, "saved": saved})
         found, taken = [], set()
         for match in sorted(possible, key=lambda m: -m["saved"]):
-            if taken.isdisjoint(match["named"]):
+            again = any(m["licence"] == match["licence"] and m["first"] <= match["last"] and match["first"] <= m["last"] for m in found)
+            if not again and taken.isdisjoint(match["named"]):
                 taken.update(match["named"])
+                if words[match["first"]] == "redistribution":
+                    match["licence"] = bsd_licence(words[match["last"] + 1 :])
                 found.append(match)
         return sorted(found, key=lambda m: m["first"])
 

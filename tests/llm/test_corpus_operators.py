@@ -202,3 +202,26 @@ def test_licence_notices_in_long_lines():
     text = " ".join(given[i][1] if i in given else w for i, w in enumerate(words))
     assert [(n["licence"], text[n["start"] : n["end"]]) for n in licences.notices(text, matcher)] == list(given.values())
     assert licences.notices("Licensed under CC BY-ND 4.0.", matcher) == []
+
+
+# Usual file headers, wrapped as in source files.
+HEADERS = {
+    "MIT": "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the \"Software\"), to deal\n */",
+    "Apache-2.0": "# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may not use this file",
+    "GPL-2.0": "// This program is free software; you can redistribute it and/or modify\n// it under the terms of the GNU General Public License as published by\n// the Free Software Foundation; either version 2 of the License, or\n// (at your option) any later version.",
+    "LGPL-2.1": " * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.",
+    "AGPL-3.0": "# it under the terms of the GNU Affero General Public License as\n# published by the Free Software Foundation, either version 3 of the\n# License, or (at your option) any later version.",
+    "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n3. Neither the name of the copyright holder nor the names of its contributors may be used to\nendorse or promote products\nTHIS SOFTWARE IS PROVIDED BY",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice\nTHIS SOFTWARE IS PROVIDED BY",
+    "ISC": "Permission\nto use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    "EPL-2.0": " * This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n * which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "Unlicense": "This is free and unencumbered software released\ninto the public domain.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative\nCommons Attribution-ShareAlike 4.0\nInternational License.",
+}
+
+
+def test_wrapped_licence_headers(spark):
+    rows = [(name, f"before\n{text}\nafter") for name, text in HEADERS.items()]
+    found = licences.find_notices(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert {r.name: [n.licence for n in r.notices] for r in found} == {name: [name] for name in HEADERS}
