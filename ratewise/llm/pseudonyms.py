@@ -38,7 +38,7 @@ FORMATS = re.compile(
     r"|(?P<social>\d{3}-\d\d-\d{4})"
     r"|(?P<card>\d(?:[\x20-]?\d){12,18})"
     r"|(?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}))(?![\w-]|\.\d)")
-HINT = r"@|[0-9][0-9().\x20-]{5,}[0-9]|[A-Z]{2}[0-9]{2}"
+HINT = r"@|[0-9][0-9()./\x20-]{5,}[0-9]|[A-Z]{2}[0-9]{2}"
 
 
 def permute(value: int, size: int, key: bytes, label: str) -> int:

@@ -225,3 +225,11 @@ def test_wrapped_licence_headers(spark):
     rows = [(name, f"before\n{text}\nafter") for name, text in HEADERS.items()]
     found = licences.find_notices(spark.createDataFrame(rows, "name string, text string")).collect()
     assert {r.name: [n.licence for n in r.notices] for r in found} == {name: [name] for name in HEADERS}
+
+
+def test_each_personal_format_is_found_alone(spark):
+    # Numbers and addresses are made up for the test.
+    values = {"email": "ann.b@example.org", "iban": "GB82 WEST 1234 5698 7654 32", "ip": "10.1.2.3", "social": "123-45-6789", "card": "4111111111111111", "phone": "(555) 123-4567"}
+    rows = [*values.items(), ("date", "12/05/1990"), ("date", "12.05.1990"), ("date", "1990-05-12")]
+    found = pseudonyms.add_pseudonyms(spark.createDataFrame([(k, v, f"so {v} it is") for k, v in rows], "kind string, value string, text string"), b"k").collect()
+    assert all([f.kind for f in r.replaced] == [r.kind] and r.value not in r.text for r in found)
