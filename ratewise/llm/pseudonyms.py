@@ -6,7 +6,11 @@ Equal values get equal pseudonyms in every document, so links between documents
 stay, and only the holder of the key can undo them.
 
 Numbers are validated first (check digits, ranges, the calendar), which leaves
-other numbers alone.  The domain of an e-mail address is kept.
+other numbers alone.  The domain of an e-mail address is kept.  Phone numbers are
+found with a country code in any grouping, in groups of 3, 3 and 4 digits, and as
+ten plain digits that start with a possible area code; the country code is kept.
+Where a country's numbers differ in length, short groups of digits right after a
+number count as part of it.
 
 Defined cases: null and empty texts are returned as they are; of overlapping
 candidates the leftmost valid one is replaced, in the order of ``FORMATS``;
@@ -30,6 +34,17 @@ from ratewise.llm.corpus import read_table
 ROUNDS = 8
 KEY_SETTING = "spark.ratewise.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
+# One more digit of a phone number, and international numbers by the usual length after the country code, else any length.
+DIGIT = r"(?:(?:\x20?\(|\)\x20?|[\x20./-])?\d)"
+# In numbers of open length no other group follows one of six digits, unless the country code is in it.
+OPEN_DIGIT = r"(?:(?:\x20?\(|\)\x20?|[./-]|(?:(?<!\d{6})|(?<=\+\d{6}))\x20)?\d)"
+TRUNK = r"(?:\x20?\(0\))?"
+INTERNATIONAL = (
+    rf"\+(?:(?:[17]|30|44|5[24]|8[26]|9[0-2]){TRUNK}{DIGIT}{{10}}|(?:27|3[134]|4[0168]|6[016]){TRUNK}{DIGIT}{{9}}|4[57]{DIGIT}{{8}}"
+    rf"|49{TRUNK}{OPEN_DIGIT}{{7,11}}|[2-9]\d{TRUNK}{OPEN_DIGIT}{{7,13}})")
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:\x20?\(0\))?")
+# Ten digits that start with a possible area code.
+PLAIN_PHONE = r"[2-9](?!11|9)\d{9}"
 FORMATS = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.+-])(?:(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)"
@@ -37,7 +52,8 @@ FORMATS = re.compile(
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
     r"|(?P<social>\d{3}-\d\d-\d{4})"
     r"|(?P<card>\d(?:[\x20-]?\d){12,18})"
-    r"|(?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}))(?![\w-]|\.\d)")
+    r"|(?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}"
+    rf"|{INTERNATIONAL}|{PLAIN_PHONE}))(?![\w-]|\.\d)")
 HINT = r"@|[0-9][0-9()./\x20-]{5,}[0-9]|[A-Z]{2}[0-9]{2}"
 
 
@@ -79,6 +95,15 @@ def permute_characters(text: str, key: bytes, label: str) -> str:
     return "".join(reversed(out))
 
 
+def permute_phone(digits: str, key: bytes) -> str:
+    """Permute a phone number; plain ten-digit numbers stay recognisable in every notation."""
+    odd, new = re.fullmatch(PLAIN_PHONE, digits) is None, digits
+    while True:
+        new = permute_characters(new, key, "phone")
+        if (re.fullmatch(PLAIN_PHONE, new) is None) == odd:
+            return new
+
+
 def check_digit(digits: str) -> str:
     """The Luhn digit that completes a number."""
     total = sum(sum(divmod(2 * int(d), 10)) if i % 2 == 0 else int(d) for i, d in enumerate(reversed(digits)))
@@ -131,8 +156,11 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         return "".join(c if c == " " else next(new) for c in text)
     if kind == "social" and (digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000"):
         return None
-    kept = len(digits) - 10 if kind == "phone" else 0  # the country code
-    return refill(text, digits[:kept] + permute_characters(digits[kept:], key, kind))
+    if kind == "phone":
+        country = COUNTRY.match(text)
+        kept = len(re.sub(r"\D", "", country[0])) if country else 0
+        return refill(text, digits[:kept] + permute_phone(digits[kept:], key))
+    return refill(text, permute_characters(digits, key, kind))
 
 
 def replace_values(text: str, key: bytes) -> tuple[str, list[dict]]:

@@ -233,3 +233,13 @@ def test_each_personal_format_is_found_alone(spark):
     rows = [*values.items(), ("date", "12/05/1990"), ("date", "12.05.1990"), ("date", "1990-05-12")]
     found = pseudonyms.add_pseudonyms(spark.createDataFrame([(k, v, f"so {v} it is") for k, v in rows], "kind string, value string, text string"), b"k").collect()
     assert all([f.kind for f in r.replaced] == [r.kind] and r.value not in r.text for r in found)
+
+
+def test_phone_numbers_in_any_grouping():
+    # Numbers are made up for the test.
+    for phones in (["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"], ["+49 30 1234567", "+49 30/1234567"], ["+15551234567", "5551234567", "555-123-4567"], ["+33 1 23 45 67 89"]):
+        new = [pseudonyms.replace_values(f"call {p} 12 times", b"k") for p in phones]
+        assert all(p not in text and text.endswith(" 12 times") and [f["kind"] for f in found] == ["phone"] for p, (text, found) in zip(phones, new, strict=True))
+        assert len({re.sub(r"\D|\(0\)", "", text)[-9:] for text, _ in new}) == 1
+    for other in ("1700000000", "+12345678", "9911234567"):
+        assert pseudonyms.replace_values(other, b"k") == (other, [])
