@@ -6,7 +6,10 @@ digits are tested for randomness.  The alphabet they use is inferred, and three
 tests ask whether the characters could be uniform draws from it: chi-squared on
 the character counts, the number of runs above and below the middle of the
 alphabet, and the correlation of neighbours.  Strings that fail are dismissed,
-the rest are reported as random.
+the rest are reported as random.  An equals sign ends a string, so the name before
+it isn't tested with the value.  Slashes, underscores and hyphens can belong to a
+secret or join it to a path or prefix: the long parts between them are also tested
+on their own, and reported if the whole string isn't.
 
 Short strings give weak tests and there are many of them, so p-values are
 judged per length class with a Benjamini-Hochberg threshold over the corpus: of
@@ -30,7 +33,9 @@ NAMES = ["password", "passwd", "secret", "token", "api_key", "apikey"]
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
-LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+LONG_STRING = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# Long parts of such strings: between slashes, and between any signs that join words.
+PARTS = [r"[A-Za-z0-9+_-]{20,}={0,2}", r"[A-Za-z0-9+]{20,}={0,2}"]
 KINDS = ["assign", "access", "hex", "random"]
 LEAST_VALUE = 6
 ALPHABETS = {
@@ -80,12 +85,30 @@ def known_forms(text: Column) -> Column:
         F.when(text.rlike(HEXADECIMAL), _spans(text, HEXADECIMAL, "hex")).otherwise(none)))
 
 
+def with_parts(span: Column) -> Column:
+    """A span and those of its long parts."""
+    def parts(pattern: str) -> Column:
+        return F.transform(_spans(span["value"], pattern, "random"), lambda p: F.struct(
+            (span["start"] + p["start"]).alias("start"), p["kind"].alias("kind"), (span["start"] + p["end"]).alias("end"), p["value"].alias("value")))
+
+    whole = F.array(span)
+    return F.when(span["value"].rlike("[/_-]"), F.array_distinct(F.concat(whole, *map(parts, PARTS)))).otherwise(whole)
+
+
 def long_strings(text: Column, known: Column) -> Column:
-    """Spans of long strings with letters and digits that overlap no known form."""
+    """Spans of long strings, and of their long parts, with letters and digits that overlap no known form."""
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
     apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return F.when(text.rlike(LONG_STRING), F.filter(_spans(text, LONG_STRING, "random"), lambda s: mixed(s) & apart(s))).otherwise(none)
+    spans = F.flatten(F.transform(_spans(text, LONG_STRING, "random"), with_parts))
+    return F.when(text.rlike(LONG_STRING), F.filter(spans, lambda s: mixed(s) & apart(s))).otherwise(none)
+
+
+def outermost(spans: Column) -> Column:
+    """Spans that lie in no longer one."""
+    joined_strings = F.filter(spans, lambda s: s["value"].rlike("[/_-]"))
+    inside = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (F.length(s["value"]) < F.length(o["value"]))
+    return F.filter(spans, lambda s: ~F.exists(joined_strings, lambda o: inside(s, o)))
 
 
 def normal_tail(z: Column) -> Column:
@@ -153,6 +176,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         tested.join(F.broadcast(dismissal_bins(tested)), "length_class", "left")  # one row per length class
         .where(F.col("from_bin").isNull() | (F.col("bin") < F.col("from_bin")))
         .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("random"))  # one text's spans
+        .withColumn("random", outermost(F.col("random")))
     )
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     return spans.join(random, "row", "left").select("key", "known", F.coalesce("random", none).alias("random"))

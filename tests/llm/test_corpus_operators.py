@@ -243,3 +243,21 @@ def test_phone_numbers_in_any_grouping():
         assert len({re.sub(r"\D|\(0\)", "", text)[-9:] for text, _ in new}) == 1
     for other in ("1700000000", "+12345678", "9911234567"):
         assert pseudonyms.replace_values(other, b"k") == (other, [])
+
+
+def joined_secrets(count):
+    """Texts with made-up secrets behind names and paths, among long strings that aren't random."""
+    rng = random.Random(11)
+    draw = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    given = [(draw(40), "AWS_SECRET_ACCESS_KEY={}") if i % 2 else (draw(24), "com/services/hooks/incoming/{}") for i in range(count)]
+    names = [f"see docs/aaa_{'abcab' * rng.randint(4, 9)}_{i % 7}" for i in range(9 * count)]
+    return [s for s, _ in given], [(i, f"set {form.format(s)} now") for i, (s, form) in enumerate(given)] + [(count + i, n) for i, n in enumerate(names)]
+
+
+def test_secrets_behind_names_and_paths(spark):
+    values, rows = joined_secrets(60)
+    found = {r.key: r.random for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    hits = [i for i, v in enumerate(values) if any(v in s.value for s in found[i])]
+    assert len(hits) >= 0.9 * len(values)
+    assert all(len(found[i]) == 1 and rows[i][1][found[i][0].start : found[i][0].end] == found[i][0].value for i in hits)
+    assert not any(found[i] for i in range(len(values), len(rows)))
