@@ -15,7 +15,8 @@ The documents pass through one automaton after the other, so a large benchmark
 takes more passes, not more memory.
 
 Defined cases: a null or empty text has no words and no hits; an item without
-words matches nothing; items with equal texts are all reported; an empty
+words matches nothing; items with equal texts are all reported; passages of an
+item without an id are hits too, but no item is listed for them; an empty
 benchmark leaves all documents clean; repeated rows are each judged; columns
 other than key and text pass through ``cut_passages`` untouched.
 """
@@ -130,7 +131,7 @@ class ItemAutomaton:
         for lo, hi in self._stretches(words):
             self._stream(words[lo:hi].tolist(), lo, spans, found)
         names = set().union(*(self.items[s] for s in found)) if found else set()
-        return _joined(spans), names
+        return _joined(spans), names - {None}
 
     def _stretches(self, words: np.ndarray) -> list[tuple[int, int]]:
         """Runs of words in which every word, or every neighbouring pair, may occur in an item."""
@@ -200,7 +201,7 @@ def item_automata(items: DataFrame, window: int, item: str, text: str) -> Iterat
         rows = dealt.where(F.col("part") == part).select("name", "text").toArrow()
         found = hash_words(rows.column("text").combine_chunks(), WORDS)
         names = rows.column("name").to_pylist()
-        yield ItemAutomaton([(n, found.hashes[found.of(i)].tolist()) for i, n in enumerate(names) if n is not None], window)
+        yield ItemAutomaton([(n, found.hashes[found.of(i)].tolist()) for i, n in enumerate(names)], window)
 
 
 def _matches(automaton: ItemAutomaton, texts: pa.Array, earlier: list[dict | None]) -> pa.Array:

@@ -90,3 +90,11 @@ def test_empty_tables(spark):
     assert dc.mark_passages(docs, items).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert dc.mark_passages(one, items).first().match.passages == []
+
+
+def test_items_without_an_id_are_matched(spark):
+    items = spark.createDataFrame([(None, "one two three four"), (2, "five six seven eight")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x one two three four y"), (2, "five six seven eight one two three four")], "doc_id long, text string")
+    rows = {r.doc_id: r.match for r in dc.mark_passages(docs, items, window=4).collect()}
+    assert [tuple(p) for p in rows[1].passages] == [(1, 5)] and rows[1]["items"] == []
+    assert [tuple(p) for p in rows[2].passages] == [(0, 8)] and rows[2]["items"] == ["2"]
