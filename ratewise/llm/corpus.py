@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,3 +51,21 @@ def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[slice]:
         total += size
     if start < len(sizes):
         yield slice(start, len(sizes))
+
+
+def arrow_type(df: DataFrame, column: str) -> pa.DataType:
+    """The Arrow type of a column."""
+    return df.select(column).limit(0).toArrow().schema.field(0).type
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of record batches one by one, as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def packed(rows: Iterable[dict], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of at most ``size`` rows, made while they are read."""
+    rows = iter(rows)
+    while held := list(itertools.islice(rows, size)):
+        yield pa.RecordBatch.from_pylist(held, schema)
