@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
 from ratewise.operators import catalog, encoding, filters, image_features as imf, images, metrics, ranking, reports
-from ratewise.operators import screening
+from ratewise.operators import screening, similar
 from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
@@ -356,6 +356,11 @@ def prepare_products(spark: SparkSession, folder: str, out: str | None = None) -
     return prepared.table
 
 
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most like each one in text and photo."""
+    return similar.similar_products(prepare_products(spark, folder))
+
+
 def prepare_reviews(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return prepare.prepare_reviews(t.reviews, _words(t))

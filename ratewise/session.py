@@ -7,6 +7,7 @@ executor can reach.  On a cluster that folder is the one named by
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -82,3 +83,14 @@ def stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -
     copy = f"{path}/{uuid.uuid4().hex}"
     make().write.parquet(copy)
     return spark.read.parquet(copy)
+
+
+def files_key(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files in a folder, which changes when any of them is replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
