@@ -11,12 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewise.functions.images import decode_png, resize_nearest
+from ratewise.session import work_dir
 
 SIZE = 32
 DECODED_SCHEMA = "path string, ok boolean, height int, width int, pixels array<float>"
@@ -53,6 +55,42 @@ def decode_resize(files: DataFrame, size: int = SIZE) -> DataFrame:
     return files.select("path", "content").mapInPandas(_decoder(size), DECODED_SCHEMA)
 
 
+def decode_store(spark: SparkSession, store: str, size: int = SIZE) -> DataFrame:
+    """Images stored as files, in the form of ``decode_resize``.
+
+    Spark's own image source decodes JPEG and other formats.  Files that it can't
+    read, such as PNG files cut short, go through the decoder of ``decode_resize``.
+    Spark lists no empty files, so these are left out.
+    """
+
+    @F.arrow_udf("array<float>")
+    def pixels(height: pa.Array, width: pa.Array, data: pa.Array) -> pa.Array:
+        out = []
+        for h, w, body in zip(height.to_pylist(), width.to_pylist(), data.to_pylist()):
+            if h <= 0:
+                out.append(None)
+                continue
+            stored = np.frombuffer(body, dtype=np.uint8).reshape(h, w, -1)
+            rgb = stored[:, :, 2::-1] if stored.shape[2] > 1 else np.repeat(stored, 3, axis=2)  # stored blue first
+            out.append(resize_nearest(rgb, size).ravel())
+        return pa.array(out, pa.list_(pa.float32()))
+
+    decodable = F.col("height") > 0
+    found = spark.read.format("image").load(store).select("image.*").select(
+        _plain_path(F.col("origin")).alias("path"), decodable.alias("ok"), "height", "width",
+        F.when(decodable, pixels("height", "width", "data")).alias("pixels"))
+    kept = work_dir(spark, "store-images")
+    found.write.parquet(kept)
+    read = spark.read.parquet(kept).where("ok")
+    files = spark.read.format("binaryFile").load(store).select(_plain_path(F.col("path")).alias("path"), "content")
+    return read.unionByName(decode_resize(files.join(read.select("path"), "path", "left_anti"), size))
+
+
+def _plain_path(path: Column) -> Column:
+    """A local path without the slashes of an empty host name."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def random_projection_encoder(width: int = 64, seed: int = 0, size: int = SIZE) -> Callable[[], Callable]:
     """A stand-in encoder: fixed random projection of the scaled pixels followed by ReLU.
 

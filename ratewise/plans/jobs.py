@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
-from ratewise.operators import catalog, encoding, filters, image_features as imf, images, metrics, ranking, reports
-from ratewise.operators import screening, similar
+from ratewise.operators import catalog, encoding, filters, image_encoder, image_features as imf, images, metrics, ranking
+from ratewise.operators import reports, screening, similar
 from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
 from ratewise.plans import prepare, training_table
-from ratewise.session import checkpoint_root, work_dir
+from ratewise.session import checkpoint_root, files_key, work_dir
 from ratewise.sources import image_store, ingest
 from ratewise.sources.tables import Tables
 from ratewise.streaming import jobs as streams
@@ -141,10 +141,26 @@ def decode_resize_images(spark: SparkSession, folder: str) -> DataFrame:
     return images.decode_resize(_t(spark, folder).image_files)
 
 
+def _photo_encoder(spark: SparkSession, folder: str, decoded: DataFrame) -> image_encoder.Encoder | None:
+    """The encoder learned from the photos of a delivery, which all jobs on the same files share."""
+    key = files_key(spark, f"{folder.rstrip('/')}/image_files.parquet")
+    return image_encoder.kept_encoder(decoded, f"{checkpoint_root(spark).rstrip('/')}/image-encoders/{key}")
+
+
 def embed_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Features of every decodable stored image from the stand-in encoder (no pretrained weights ship)."""
+    """Features of every decodable stored image, by a network that is frozen once it has been learned."""
+    decoded = images.decode_resize(_t(spark, folder).image_files)
+    encoder = _photo_encoder(spark, folder, decoded)
+    if encoder is None:
+        return spark.createDataFrame([], "path string, features array<float>")
+    return images.embed(decoded, encoder.network, image_encoder.WIDTH)
+
+
+def learn_image_encoder(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of every stored photo from an encoder learned from all of them and kept for later ones."""
     decoded = images.decode_resize(_t(spark, folder).image_files)
-    return images.embed(decoded, images.random_projection_encoder(64), 64)
+    encoder = _photo_encoder(spark, folder, decoded)
+    return encoder.encode(decoded) if encoder else spark.createDataFrame([], "path string, features array<double>")
 
 
 def image_feature_stats(spark: SparkSession, folder: str) -> DataFrame:

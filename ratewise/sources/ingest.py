@@ -65,11 +65,12 @@ def number_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
     Places count through the files in the order of their names.  Spark reads
     the lines of a file split in order, so a line's place in its split and the
     sizes of the splits before it are enough; the latter table has one row per
-    split.  A malformed line raises.
+    split.  A malformed or blank line raises.
     """
     text = "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in REVIEWS if f.name != "review_id") + ">"
+    record = F.from_json("value", text, {"mode": "FAILFAST"})  # null for a blank line
     lines = spark.read.text(source).select(
-        F.from_json("value", text, {"mode": "FAILFAST"}).alias("record"), F.monotonically_increasing_id().alias("row"),
+        F.coalesce(record, F.raise_error(F.lit("a review line is blank"))).alias("record"), F.monotonically_increasing_id().alias("row"),
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
     read = work_dir(spark, "review-lines")
     lines.write.parquet(read)
