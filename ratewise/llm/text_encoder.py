@@ -2,8 +2,8 @@
 
 A byte-level BPE tokenizer splits a text before it merges bytes, and a single
 space before a word always starts a new split.  So a text's ids are the ids of
-its space-separated pieces in a row, and each distinct piece of a group of
-texts needs encoding only once.  Where white space stands on both sides of a
+its space-separated pieces in a row, and each distinct piece needs encoding only
+once; a worker keeps the pieces it has met.  Where white space stands on both sides of a
 space this does not hold; such texts, those with added tokens in them, and
 those of other kinds of tokenizers, are encoded whole.
 """
@@ -11,7 +11,7 @@ those of other kinds of tokenizers, are encoded whole.
 from __future__ import annotations
 
 import json
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ _unprintable = np.array([b for b in range(256) if not (33 <= b < 127 or 161 <= b
 BYTE_SIGNS[_unprintable] = 256 + np.arange(len(_unprintable))
 DIVIDER = "\0"
 BYTE_SIGNS[ord(DIVIDER)] = ord(DIVIDER)  # never in settled pieces
-MAX_SPLITS = 1_000_000  # kept from group to group, all forgotten when there are more
+MAX_KEPT = 1_000_000  # splits, and pieces, kept from group to group; all forgotten when there are more
 
 
 def _strings(column: pa.Array) -> list[str]:
@@ -54,6 +54,12 @@ class TextEncoder:
                          and not split.get("add_prefix_space") and not parts.get("normalizer"))
         self.added = [t["content"] for t in parts.get("added_tokens") or []]
         self._forget()
+        self._forget_pieces()
+
+    def _forget_pieces(self) -> None:
+        self.pieces: dict[str, int] = {}
+        self.piece_ids = np.zeros(0, dtype=np.uint32)
+        self.piece_sizes = np.zeros(0, dtype=np.int64)
 
     def _forget(self) -> None:
         self.splits: dict[str, int] = {}
@@ -72,7 +78,7 @@ class TextEncoder:
             return self.whole([])
         splits = SPLITS.findall(" " + " ".join(pieces))
         missing = set(splits).difference(self.splits)
-        if len(self.splits) + len(missing) > MAX_SPLITS:
+        if len(self.splits) + len(missing) > MAX_KEPT:
             self._forget()
             missing = set(splits)
         self._learn(list(missing))
@@ -96,6 +102,14 @@ class TextEncoder:
         self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.uint32)])
         self.sizes = np.concatenate([self.sizes, np.array(sizes, dtype=np.int64)])
 
+    def _keep(self, pieces: list[str]) -> np.ndarray:
+        """Encode settled pieces that aren't kept yet; their places among the kept ones."""
+        places = np.arange(len(self.pieces), len(self.pieces) + len(pieces))
+        ids, sizes = self._settled(pieces)
+        self.pieces.update(zip(pieces, places.tolist()))
+        self.piece_ids, self.piece_sizes = np.concatenate([self.piece_ids, ids]), np.concatenate([self.piece_sizes, sizes])
+        return places
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``whole``, for a column without nulls."""
         if not self.by_piece or not len(texts):
@@ -109,26 +123,34 @@ class TextEncoder:
         follows[heads] = False
 
         pieces = _strings(coded.dictionary)
-        opens = np.array([not p or p[0].isspace() for p in pieces])
-        closes = np.array([not p or p[-1].isspace() for p in pieces])
+        known = np.fromiter(map(self.pieces.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        new = np.flatnonzero(known < 0)
+        opens, closes = np.zeros((2, len(pieces)), dtype=bool)  # no kept piece has outer white space
+        opens[new] = [not pieces[i] or pieces[i][0].isspace() for i in new]
+        closes[new] = [not pieces[i] or pieces[i][-1].isspace() for i in new]
         clash = np.flatnonzero(closes[slots[:-1]] & opens[slots[1:]] & follows[1:]) + 1
         unsafe = np.zeros(len(texts), dtype=bool)
         unsafe[np.searchsorted(heads, clash, side="right") - 1] = True
         for token in self.added:
             unsafe |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
 
-        # Entries: pieces that follow a space, then one per text for its head, or for all of it where unsafe.
+        # Entries: kept pieces, other pieces that follow a space, then one per text for its head, or for all of it where unsafe.
         follows &= np.repeat(~unsafe, lengths)
         used = np.zeros(len(pieces), dtype=bool)
         used[slots[follows]] = True
-        settled = pc.match_substring_regex(coded.dictionary, SETTLED).to_numpy(zero_copy_only=False) & ~opens & ~closes
-        near, far = np.flatnonzero(used & settled), np.flatnonzero(used & ~settled)
+        new = new[used[new]]
+        settled = pc.match_substring_regex(coded.dictionary.take(pa.array(new)), SETTLED).to_numpy(zero_copy_only=False) & ~opens[new] & ~closes[new]
+        near, far = new[settled], new[~settled]
+        if len(self.pieces) + len(near) > MAX_KEPT:
+            self._forget_pieces()
+            near = np.union1d(near, np.flatnonzero(used & (known >= 0)))
+            known[:] = -1
+        known[near] = self._keep([pieces[i] for i in near])
+        known[far] = len(self.pieces) + np.arange(len(far))
         first = [texts[i].as_py() if whole else pieces[slots[head]] for i, (head, whole) in enumerate(zip(heads, unsafe))]
-        parts = [self._settled([pieces[i] for i in near]), self.whole([" " + pieces[i] for i in far]), self.whole(first)]
-        entry = np.zeros(len(pieces), dtype=np.int64)
-        entry[np.concatenate([near, far])] = np.arange(len(near) + len(far))
-        entries = entry[slots]
-        entries[heads] = len(near) + len(far) + np.arange(len(texts))
+        parts = [(self.piece_ids, self.piece_sizes), self.whole([" " + pieces[i] for i in far]), self.whole(first)]
+        entries = known[slots]
+        entries[heads] = len(self.pieces) + len(far) + np.arange(len(texts))
         follows[heads] = True
 
         ids, sizes = (np.concatenate(p) for p in zip(*parts))

@@ -51,7 +51,10 @@ def _encoder(path: str) -> TextEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Key and ids of every text, its end id included, as little-endian 32-bit integers."""
+    """Key and ids of every text, its end id included, as little-endian 32-bit integers.
+
+    The last of some neighbouring rows also holds ``counts``: the ids that occur in them, then how often.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
@@ -63,9 +66,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, key: str
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
                 column = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([part.column(0), column], ["key", "ids"])
+                counts = np.bincount(ids)
+                used = np.flatnonzero(counts)
+                held = [None] * (len(part) - 1) + [np.concatenate([used, counts[used]]).astype("<u4").tobytes()]
+                yield pa.RecordBatch.from_arrays([part.column(0), column, pa.array(held, pa.binary())], ["key", "ids", "counts"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(run, "key long, ids binary")
+    return docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(run, "key long, ids binary, counts binary")
 
 
 def count_ids(coded: DataFrame) -> DataFrame:
@@ -73,18 +79,15 @@ def count_ids(coded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, dtype=np.int64)
-        for batch in batches:
-            for row in batch.column(0):
-                own = np.bincount(np.frombuffer(row.as_py(), dtype="<u4"))
-                if len(own) > len(counts):
-                    own[: len(counts)] += counts
-                    counts = own
-                else:
-                    counts[: len(own)] += own
+        for row in (row for batch in batches for row in batch.column(0)):
+            ids, times = np.frombuffer(row.as_py(), dtype="<u4").reshape(2, -1)
+            if ids[-1] >= len(counts):
+                counts = np.concatenate([counts, np.zeros(ids[-1] + 1 - len(counts), dtype=np.int64)])
+            counts[ids] += times
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
 
-    return coded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return coded.where("counts is not null").select("counts").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _codebook(rows: pd.DataFrame) -> Codebook:

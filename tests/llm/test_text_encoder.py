@@ -16,7 +16,7 @@ SNIPPETS = ["a", " ", "  ", "\n", "\n\n", "foo", "Bar,", "12", "<|endoftext|>",
 
 def test_same_ids_as_whole_texts(monkeypatch):
     encoder = text_encoder.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    monkeypatch.setattr(text_encoder, "MAX_SPLITS", 300)  # so that learnt splits are forgotten on the way
+    monkeypatch.setattr(text_encoder, "MAX_KEPT", 300)  # so that what was learnt is forgotten on the way
     rng = random.Random(1)
     for size in (0, 1, 50, 5000):
         texts = ["".join(rng.choice(SNIPPETS) for _ in range(rng.randrange(12))) for _ in range(size)]
