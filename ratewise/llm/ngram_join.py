@@ -79,13 +79,15 @@ class Likeness:
         return int(self.differing(2 * (int(edges[tile + 1]) - 1))) + 1 + SPARE_PARTS
 
 
-def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of every text."""
-    for part in slices(column):
-        yield from _shingle_sets(column[part], length)
+def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut into smaller ones, so that what is made of their texts stays small too."""
+    for batch in batches:
+        for part in slices(batch.column(text)):
+            yield batch.slice(part.start, part.stop - part.start)
 
 
-def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of every text."""
     words = hash_words(column, WORDS)
     for i in range(len(column)):
         own = words.hashes[words.of(i)]
@@ -123,7 +125,7 @@ def sketch(docs: DataFrame, law: Likeness, key: str = "doc_id", text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.struct([("tile", pa.int32()), ("keys", pa.list_(pa.int64()))])
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             sizes, nodes, tiles = [], [], []
             for own in shingle_sets(batch.column(1), law.words):
                 sizes.append(len(own))
@@ -132,7 +134,7 @@ def sketch(docs: DataFrame, law: Likeness, key: str = "doc_id", text: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tiles, pa.list_(tile))],
                                              ["key", "n_shingles", "node", "tiles"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(run, SKETCH)
+    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, SKETCH)
 
 
 def candidates(sketches: DataFrame) -> DataFrame:
@@ -192,14 +194,14 @@ def compare(docs: DataFrame, chosen: DataFrame, law: Likeness, key: str, text: s
     """Links between the chosen sets; ``chosen`` has a key, node and cluster for each."""
     edges = law.edges()
     schema = "node long, cluster long, tile int, size long, shingles binary"
+    names, kinds = ["node", "cluster", "tile", "size", "shingles"], [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, clusters = batch.column("node").to_pylist(), batch.column("cluster").to_pylist()
-            rows = [{"node": n, "cluster": c, "tile": t, "size": len(own), "shingles": own.tobytes()}
-                    for own, n, c in zip(shingle_sets(batch.column("text"), law.words), nodes, clusters) if node_of(own) == n
-                    for t in law.tiles(len(own), edges)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("node", pa.int64()), ("cluster", pa.int64()), ("tile", pa.int32()), ("size", pa.int64()), ("shingles", pa.binary())]))
+        for batch in pieces(batches, "text"):
+            known = zip(shingle_sets(batch.column("text"), law.words), *(batch.column(c).to_pylist() for c in ("node", "cluster")))
+            rows = [(node, cluster, tile, len(own), memoryview(own).cast("B")) for own, node, cluster in known if node_of(own) == node
+                    for tile in law.tiles(len(own), edges)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
     own_text = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     if chosen.count() <= BROADCAST_ROWS:  # else the texts are shuffled to the candidates
