@@ -41,7 +41,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[slice]:
-    """Cut a text column into runs of rows with about ``most`` bytes each, or one longer text, to bound memory."""
+    """Cut a text column into runs of rows with about ``most`` bytes each, or one longer text, to bound memory.
+
+    After the last run Arrow gives back the memory that it keeps for later use, as
+    a worker stays alive beside others.
+    """
     sizes = pc.binary_length(filled(column)).to_numpy(zero_copy_only=False)
     start = total = 0
     for i, size in enumerate(sizes.tolist()):
@@ -51,6 +55,7 @@ def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[slice]:
         total += size
     if start < len(sizes):
         yield slice(start, len(sizes))
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_type(df: DataFrame, column: str) -> pa.DataType:
