@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from ratewise.llm.corpus import read_table
 
 ROUNDS = 8
+PERMUTED = 128
 KEY_SETTING = "spark.ratewise.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 # One more digit of a phone number, and international numbers by the usual length after the country code, else any length.
@@ -46,7 +48,7 @@ COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9
 # Ten digits that start with a possible area code.
 PLAIN_PHONE = r"[2-9](?!11|9)\d{9}"
 FORMATS = re.compile(
-    r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    r"(?<![A-Za-z0-9._%+-])[._%+-]*(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.+-])(?:(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})"
@@ -63,7 +65,7 @@ def permute(value: int, size: int, key: bytes, label: str) -> int:
     The value is split into two digits of a mixed base, each in turn shifted by
     a keyed hash of the other; results outside the range are permuted again.
     """
-    left_size = max(1, int(size**0.5))
+    left_size = max(1, math.isqrt(size))
     right_size = -(-size // left_size)
     while True:
         left, right = divmod(value, right_size)
@@ -80,7 +82,12 @@ def permute(value: int, size: int, key: bytes, label: str) -> int:
 
 
 def permute_characters(text: str, key: bytes, label: str) -> str:
-    """Permute all digits and ASCII letters of a string, keeping the kind and case of each."""
+    """Permute all digits and ASCII letters of a string, keeping the kind and case of each.
+
+    Strings of more than ``PERMUTED`` characters are permuted piece by piece.
+    """
+    if len(text) > PERMUTED:
+        return "".join(permute_characters(text[at : at + PERMUTED], key, f"{label}:{at}") for at in range(0, len(text), PERMUTED))
     value, size, kinds = 0, 1, []
     for c in text:
         base = 10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 1
@@ -167,16 +174,17 @@ def replace_values(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and the kind and place (in the old text) of each replaced value."""
     parts, found, at, look = [], [], 0, 0
     while match := FORMATS.search(text, look):
-        new = pseudonym(match.lastgroup, match[0], key)
+        kind, (start, end) = match.lastgroup, match.span(match.lastgroup)
+        new = pseudonym(kind, match[kind], key)
         if new is None:
             # What failed as one format may hold another further on.
-            look = match.start() + 1
-            while look < match.end() and text[look].isalnum():
+            look = start + 1
+            while look < end and text[look].isalnum():
                 look += 1
             continue
-        parts += [text[at : match.start()], new]
-        found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-        at = look = match.end()
+        parts += [text[at:start], new]
+        found.append({"kind": kind, "start": start, "end": end})
+        at = look = end
     return "".join([*parts, text[at:]]), found
 
 
