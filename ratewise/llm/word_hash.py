@@ -26,6 +26,7 @@ def separators(kept: np.ndarray) -> np.ndarray:
     """Byte table for ``hash_words``: kept bytes lower-cased (A to Z only), all others 0."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 0xFF  # a NUL may be part of a word; UTF-8 has no such byte
     return np.where(kept, table, 0).astype(np.uint8)
 
 
