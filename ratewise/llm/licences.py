@@ -2,9 +2,9 @@
 
 Each known notice has a word that must be there.  Around every such word a short
 block of the text is compressed with zstandard: plainly, and with each possible
-notice as a raw dictionary.  The notice that shortens the block most is tried
-first.  A match is confirmed by comparing the wording: the words that differ are
-reported, and a notice counts only if most of its words are there in order and
+notice as a raw dictionary.  Notices that don't shorten the block are given up, and
+the one that shortens its block most is tried first.  A match is confirmed by
+comparing the wording: the words that differ are reported, and a notice counts only if most of its words are there in order and
 all that tell it apart (names and versions) agree.  Blocks are made of words, so
 neither the length of a line nor its breaks and comment signs matter.
 
@@ -32,7 +32,6 @@ from ratewise.llm.corpus import read_table
 
 # Usual notices by SPDX identifier.
 FSF = "under the terms of the GNU {} License as published by the Free Software Foundation, version {} of the License"
-CREATIVE = "This work is licensed under a Creative Commons {} 4.0 International License."
 NOTICES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -49,10 +48,17 @@ NOTICES = {
     "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
     "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", CREATIVE.format("Attribution")],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", CREATIVE.format("Attribution-ShareAlike")],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", CREATIVE.format("Attribution-NonCommercial")],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
 }
+for _short, _terms in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"Licensed under CC {_short} {_version}.", f"This work is licensed under a Creative Commons {_terms} {_version} {_scope} License."]
+for _name in ("GPL", "LGPL", "AGPL"):
+    NOTICES[f"{_name}-3.0"].append(f"Licensed under {_name}v3.")
+for _licence, _texts in NOTICES.items():
+    _texts += [f"SPDX-License-Identifier: {_licence}", f"License: {_licence}"]
 COMMON = set("a an and any are as available by conditions copy form foundation free in into is license licensed made met of or public published released software source subject terms that the this to under use with work version v".split())
 # Words may be parted by line breaks and comment signs.
 CUES = r"(?i)licen[sc]e|creative\W+commons|permission\W+(is|to)\b|redistribution|unencumbered"
@@ -147,17 +153,20 @@ class NoticeMatcher:
         for at, word in enumerate(words):
             for notice in self.known.get(word, ()):
                 block = words[max(0, at - notice.reach) : at + 1 + notice.reach]
-                if notice.names <= set(block) and re.search(CUES, line := " ".join(block)) and (match := notice.compare(words, at)):
+                if notice.names <= set(block) and re.search(CUES, line := " ".join(block)):
                     saved = len(self.plain.compress(line.encode())) - len(notice.compressor.compress(line.encode()))
-                    possible.append(match | {"licence": notice.licence, "saved": saved})
+                    if saved > 0:
+                        possible.append((saved, at, notice))
         found, taken = [], set()
-        for match in sorted(possible, key=lambda m: -m["saved"]):
-            again = any(m["licence"] == match["licence"] and m["first"] <= match["last"] and match["first"] <= m["last"] for m in found)
-            if not again and taken.isdisjoint(match["named"]):
-                taken.update(match["named"])
-                if words[match["first"]] == "redistribution":
-                    match["licence"] = bsd_licence(words[match["last"] + 1 :])
-                found.append(match)
+        for saved, at, notice in sorted(possible, key=lambda p: -p[0]):
+            match = None if at in taken else notice.compare(words, at)
+            if match is None or not taken.isdisjoint(match["named"]):
+                continue
+            if any(m["licence"] == notice.licence and m["first"] <= match["last"] and match["first"] <= m["last"] for m in found):
+                continue
+            taken.update(match["named"])
+            bsd = words[match["first"]] == "redistribution"
+            found.append(match | {"saved": saved, "licence": bsd_licence(words[match["last"] + 1 :]) if bsd else notice.licence})
         return sorted(found, key=lambda m: m["first"])
 
 

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -201,7 +202,7 @@ def test_licence_notices_in_long_lines():
     given = {1000: ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), 3000: ("MIT", "Released under the MIT License."), 3001: ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")}
     text = " ".join(given[i][1] if i in given else w for i, w in enumerate(words))
     assert [(n["licence"], text[n["start"] : n["end"]]) for n in licences.notices(text, matcher)] == list(given.values())
-    assert licences.notices("Licensed under CC BY-ND 4.0.", matcher) == []
+    assert licences.notices("Licensed under CC BY-XX-YY-ZZ 9.0.", matcher) == []
 
 
 # Usual file headers, wrapped as in source files.
@@ -261,3 +262,41 @@ def test_secrets_behind_names_and_paths(spark):
     assert len(hits) >= 0.9 * len(values)
     assert all(len(found[i]) == 1 and rows[i][1][found[i][0].start : found[i][0].end] == found[i][0].value for i in hits)
     assert not any(found[i] for i in range(len(values), len(rows)))
+
+
+def test_very_long_addresses_and_runs_of_letters():
+    # Made-up addresses.
+    text = "x" * 1_000_000 + " ..._" + "name" * 250 + "@example.org, " + "a." * 100_000 + " 1@b.co"
+    started = time.monotonic()
+    new, found = pseudonyms.replace_values(text, b"key")
+    assert time.monotonic() - started < 5
+    assert [text[f["start"] : f["end"]] for f in found] == ["name" * 250 + "@example.org", "1@b.co"]
+    assert len(new) == len(text) and new != text
+    assert pseudonyms.replace_values(text, b"key")[0] == new
+
+
+def test_nul_is_part_of_a_word(spark):
+    rows = [(1, "a\0b c d e f"), (2, "a b c d e f"), (3, "a\0b c d e f")]
+    found = {r.key: r for r in ngram_join.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(found[i].n_shingles, found[i].component) for i in (1, 2, 3)] == [(1, 1), (2, 2), (1, 1)]
+
+
+@pytest.mark.parametrize("text, licence", [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("License: BSD-3-Clause", "BSD-3-Clause"), ("Licensed under GPLv3", "GPL-3.0"), ("Licensed under CC0 1.0", "CC0-1.0"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Licensed under CC BY-NC-SA 3.0.", "CC-BY-NC-SA-3.0"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1")])
+def test_short_notices(text, licence):
+    assert [n["licence"] for n in licences.notices("Some words before it.\n" + text + "\nand some words after it", licences.NoticeMatcher())] == [licence]
+
+
+def test_savings_choose_the_notices():
+    class Constant:
+        def compress(self, data):
+            return b""
+
+    matcher = licences.NoticeMatcher()
+    assert licences.notices("Released under the MIT License.", matcher)
+    for notice in itertools.chain(*matcher.known.values()):
+        notice.compressor = Constant()
+    matcher.plain = Constant()
+    assert licences.notices("Released under the MIT License.", matcher) == []
