@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
-from ratewise.operators import catalog, encoding, filters, image_encoder, image_features as imf, images, metrics, ranking
-from ratewise.operators import reports, screening, similar
+from ratewise.operators import catalog, encoding, filters, history, image_encoder, image_features as imf, images, metrics, ranking
+from ratewise.operators import reports, screening, sentences, similar
 from ratewise.operators import tfidf
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
@@ -322,6 +322,22 @@ def product_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return textops.vocabulary(normed, list(textops.PRODUCT_TEXT), "n_products")
 
 
+def split_sentences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sentences of all review texts; the abbreviations found are kept under ``out`` for new texts."""
+    reviews = _t(spark, folder).reviews
+    out = out or work_dir(spark, "sentences")
+    sentences.token_counts(reviews, "reviewText").write.parquet(f"{out}/token_counts")
+    sentences.abbreviations(spark.read.parquet(f"{out}/token_counts")).write.parquet(f"{out}/abbreviations")
+    log.warning("abbreviations stored in %s/abbreviations", out)
+    return sentences.split_sentences(reviews, spark.read.parquet(f"{out}/abbreviations"), "review_id", "reviewText")
+
+
+def features_before_review(spark: SparkSession, folder: str) -> DataFrame:
+    """What earlier reviews say about the product and the reviewer of each review."""
+    t = _t(spark, folder)
+    return history.features_before_review(t.reviews, _words(t))
+
+
 # ---- TF-IDF over review texts -------------------------------------------------
 
 def _review_docs(spark: SparkSession, folder: str) -> DataFrame:
