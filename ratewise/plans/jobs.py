@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import text as tx
-from ratewise.operators import catalog, encoding, filters, history, image_encoder, image_features as imf, images, metrics, ranking
-from ratewise.operators import reports, screening, sentences, similar
-from ratewise.operators import tfidf
+from ratewise.operators import catalog, encoding, filters, history, image_encoder, image_features as imf, images, intervals, metrics
+from ratewise.operators import ranking, reports, screening, sentences, similar
+from ratewise.operators import tfidf, topk
 from ratewise.operators import text as textops
 from ratewise.operators.wordlists import WordLists
 from ratewise.plans import prepare, training_table
 from ratewise.session import checkpoint_root, files_key, work_dir
 from ratewise.sources import image_store, ingest
 from ratewise.sources.tables import Tables
-from ratewise.streaming import jobs as streams
+from ratewise.streaming import jobs as streams, links
 
 log = logging.getLogger(__name__)
 
@@ -246,6 +246,12 @@ def pearson_significance(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.pearson_significance(_baseline(spark, folder))
 
 
+def error_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95% intervals for the errors of predicting each rating from 1 to 5 by its product's mean rating."""
+    scored = metrics.item_mean_predictions(_t(spark, folder).reviews.where(F.col("overall").between(1, 5)))
+    return intervals.error_intervals(topk.stored(scored, "scored-reviews"), "review_id")
+
+
 # ---- ordering, samples and splits --------------------------------------------
 
 def sort_by_review_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,3 +471,8 @@ def stream_image_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, folder, "normalize_reviews")
     return streams.normalized_reviews(spark, f"{folder}/reviews.parquet", _words(_t(spark, folder)), table, checkpoint)
+
+
+def stream_link_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, folder, "link_reviews")
+    return links.link_reviews(spark, f"{folder}/reviews.parquet", f"{folder}/products.parquet", table, checkpoint)
