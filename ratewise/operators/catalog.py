@@ -48,8 +48,13 @@ def duplicate_products(products: DataFrame) -> DataFrame:
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Groups of two or more records equal in every record column (null equals null)."""
-    grouped = reviews.groupBy(*REVIEW_RECORD_COLUMNS).agg(
+    """Groups of two or more records equal in every record column (null equals null).
+
+    Texts are compared by their SHA-256 digests, so that long ones are not shuffled.
+    """
+    texts = {"reviewText", "summary"}
+    keys = [F.sha2(c, 256).alias(f"_{c}") if c in texts else F.col(c) for c in REVIEW_RECORD_COLUMNS]
+    grouped = reviews.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("review_id").alias("first_review_id"),
         F.sort_array(F.collect_list("review_id")).alias("review_ids"),
