@@ -6,19 +6,24 @@ threshold; documents form groups through links.
 1. Every text becomes a set of 64-bit shingle hashes.  Equal sets are one node
    from here on, so exact copies cost nothing more.
 2. Sizes are cut into bands.  Two sets that link differ in at most ``d``
-   shingles, a number fixed by the band.  Shingles are dealt into more than
-   ``d`` parts by their hash, so some part is equal in both sets.  Sets that
-   share a part are candidates.
-3. Candidates that hang together are compared in tiles: blocks of sets of one
-   band, each with a bitmap signature that holds the parity of its shingles per
-   bit.  The number of bits in which two signatures differ bounds their overlap
-   from above.  Pairs that pass are settled by intersecting the sorted hashes.
-   Pairs already joined through others are skipped.
+   shingles, a number fixed by their sizes.  Shingles are dealt into more than
+   ``d`` parts by their hash, so at most ``d`` of a set's filled parts are missing
+   in the other one.  The first ``d + 1`` filled parts of both then have one in
+   common.
+3. Every set has a bitmap signature that holds the parity of its shingles per bit.
+   The number of bits in which two signatures differ bounds their overlap from
+   above.  Sets that share a part and pass this test are candidates.  Without it,
+   common phrases would tie most texts of a large corpus together.
+4. Candidates that hang together are compared in tiles: blocks of sets of one
+   band.  Pairs whose signatures pass are settled by intersecting the sorted
+   hashes.  Pairs already joined through others are skipped.
 
 Large sets have hundreds of parts, of which ``PARTS`` are used.  Each part of a
 linked pair is equal with probability 1/e or more, so the chance to miss a pair
 at the very threshold is below 1e-9, and far smaller above it.  Small sets use
-all their parts, and nothing is missed.
+as many parts as they need, and nothing is missed.  Empty parts say nothing about
+a text and would tie unlike ones together; only the rare set that fills no more
+than ``d`` parts uses them.
 
 Defined cases: a text with fewer words than a shingle has its whole word
 sequence as its one shingle; a null or empty text has none and links with
@@ -28,6 +33,7 @@ result; columns other than key and text are not read.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,11 +48,12 @@ from ratewise.llm.word_hash import hash_words, mix, split_at
 
 WORDS = split_at(" \t\n\v\f\r")
 PARTS = 48
-SPARE_PARTS = 2
+SPARE_PARTS = 8
 BROADCAST_ROWS = 1_000_000  # of three 64-bit numbers
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 20
-SKETCH = "key long, n_shingles long, node long, tiles array<struct<tile:int,keys:array<long>>>"
+SIGNATURE_BITS = 1 << 12  # at most, while looking for candidates
+SKETCH = "key long, n_shingles long, node long, tiles array<struct<tile:int,keys:array<long>,signature:binary>>"
 
 
 @dataclass(frozen=True)
@@ -78,6 +85,10 @@ class Likeness:
     def parts(self, tile: int, edges: np.ndarray) -> int:
         return int(self.differing(2 * (int(edges[tile + 1]) - 1))) + 1 + SPARE_PARTS
 
+    def most_differing(self, size: int, tile: int, edges: np.ndarray) -> int:
+        """Most shingles in which a set of this size may differ from one linked to it in a tile."""
+        return self.differing(size + min(size * self.under // self.over, int(edges[tile + 1]) - 1))
+
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """Batches cut into smaller ones, so that what is made of their texts stays small too."""
@@ -107,16 +118,19 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def part_keys(shingles: np.ndarray, tile: int, parts: int) -> np.ndarray:
-    """Hashes of the parts of a set; an empty part counts only if more than ``SPARE_PARTS`` are empty."""
-    used = min(parts, PARTS)
+def part_keys(shingles: np.ndarray, tile: int, parts: int, differing: int) -> np.ndarray:
+    """Hashes of the parts by which a set finds those that differ in at most ``differing`` shingles."""
     place = (shingles % np.uint64(parts)).astype(np.int64)
-    kept = place < used
-    sums = np.zeros(used, dtype=np.uint64)
-    np.add.at(sums, place[kept], mix(shingles[kept] ^ np.uint64(0x9FB21C651E98DF25)))
-    keys = mix(sums + np.arange(used, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tile << 32))
-    filled = np.bincount(place[kept], minlength=used) > 0
-    return (keys if used - filled.sum() > SPARE_PARTS and used == parts else keys[filled]).view(np.int64)
+    used = np.flatnonzero(np.bincount(place, minlength=parts))
+    if differing >= PARTS:
+        used = used[used < PARTS]
+    elif len(used) > differing:
+        used = used[: differing + 1]
+    else:
+        used = np.arange(parts)
+    sums = np.zeros(parts, dtype=np.uint64)
+    np.add.at(sums, place, mix(shingles ^ np.uint64(0x9FB21C651E98DF25)))
+    return mix(sums[used] + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tile << 32)).view(np.int64)
 
 
 def sketch(docs: DataFrame, law: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,26 +138,21 @@ def sketch(docs: DataFrame, law: Likeness, key: str = "doc_id", text: str = "tex
     edges = law.edges()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.struct([("tile", pa.int32()), ("keys", pa.list_(pa.int64()))])
+        tile = pa.struct([("tile", pa.int32()), ("keys", pa.list_(pa.int64())), ("signature", pa.binary())])
         for batch in pieces(batches, "text"):
             sizes, nodes, tiles = [], [], []
             for own in shingle_sets(batch.column(1), law.words):
                 sizes.append(len(own))
                 nodes.append(node_of(own))
-                tiles.append([{"tile": t, "keys": part_keys(own, t, law.parts(t, edges))} for t in law.tiles(len(own), edges)])
+                tiles.append([{"tile": t, "keys": part_keys(own, t, law.parts(t, edges), law.most_differing(len(own), t, edges)),
+                               "signature": _signatures([own], min(SIGNATURE_BITS, 1 << (4 * law.parts(t, edges)).bit_length())).tobytes()}
+                              for t in law.tiles(len(own), edges)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tiles, pa.list_(tile))],
                                              ["key", "n_shingles", "node", "tiles"])
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(run, SKETCH)
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (node, leader): sets that share a part with the smallest set hash that has it."""
-    parts = sketches.select("node", F.explode("tiles.keys").alias("keys")).select("node", F.explode("keys").alias("part"))
-    shared = stored(parts.groupBy("part").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last").drop("last"), "shared-parts")
-    return parts.join(shared, "part").where("node <> leader").select("node", "leader").distinct()
-
-
 def _signatures(sets: list[np.ndarray], bits: int) -> np.ndarray:
     """Parity of each set's shingles per bit, as rows of 64-bit words."""
     out = np.zeros((len(sets), bits // 8), dtype=np.uint8)
@@ -152,6 +161,73 @@ def _signatures(sets: list[np.ndarray], bits: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def near_in_parts(part: np.ndarray, size: np.ndarray, signatures: np.ndarray, law: Likeness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of sets that share a part and have near signatures, given rows in order of their part.
+
+    Pairs already joined through others are left out.
+    """
+    joined = np.arange(len(part))
+    for step in range(1, len(part)):
+        a = np.flatnonzero(part[step:] == part[:-step])
+        if len(a) == 0:
+            return
+        a = a[joined[a] != joined[a + step]]
+        differing = np.bitwise_count(signatures[a] ^ signatures[a + step]).sum(axis=1, dtype=np.int64)
+        a = a[differing <= law.differing(size[a] + size[a + step])]
+        joined[a] = joined[a + step] = np.minimum(joined[a], joined[a + step])
+        yield a, a + step
+
+
+def candidates(sketches: DataFrame, law: Likeness) -> DataFrame:
+    """Pairs (a, b) of sets that share a part and may be linked, without those joined through others.
+
+    All sets of a part that more than ``BLOCK_SETS`` share are joined untested.
+    """
+    signed = sketches.select("node", "n_shingles", F.inline("tiles"))
+    parts = signed.select("node", "tile", F.explode("keys").alias("part"))
+    shared = stored(parts.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("part"), "shared-parts")
+    sharers = stored(parts.join(shared, "part").distinct(), "part-sharers")
+    signatures = signed.join(sharers.select("node").distinct(), "node", "left_semi").groupBy("node", "tile").agg(
+        F.first("n_shingles").alias("size"), F.first("signature").alias("signature"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        def settle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            tile, part, node, size = (rows.column(c).to_numpy() for c in ("tile", "part", "node", "size"))
+            edges = [0, *(np.flatnonzero(np.diff(tile)) + 1).tolist(), len(tile)]
+            for start, end in itertools.pairwise(edges):
+                signatures = np.frombuffer(b"".join(rows.column("signature")[start:end].to_pylist()), dtype=np.uint64).reshape(end - start, -1)
+                for a, b in near_in_parts(part[start:end], size[start:end], signatures, law):
+                    yield pairs(node[start:end][a], node[start:end][b])
+
+        held, crowded = None, None  # rows of the last part; the part and a set of it, once it has too many
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if crowded:
+                own = int(np.searchsorted(rows.column("part").to_numpy() != crowded[0], True))
+                yield pairs(np.full(own, crowded[1]), rows.column("node").to_numpy()[:own])
+                rows = rows.slice(own)
+                if len(rows) == 0:
+                    continue
+                crowded = None
+            rows = pa.concat_tables([held, rows]) if held else rows
+            part = rows.column("part").to_numpy()
+            last = len(part) - int(np.searchsorted(part[::-1] != part[-1], True))
+            yield from settle(rows.slice(0, last))
+            held = rows.slice(last)
+            if len(held) > BLOCK_SETS:
+                node = held.column("node").to_numpy()
+                yield pairs(np.full(len(node), node[0]), node)
+                held, crowded = None, (part[-1], node[0])
+        if held:
+            yield from settle(held)
+
+    ordered = sharers.join(signatures, ["node", "tile"]).select("tile", "part", "node", "size", "signature").repartition("part").sortWithinPartitions("tile", "part", "node")
+    return ordered.mapInArrow(run, "a long, b long")
+
+
 def _root(parent: list[int], i: int) -> int:
     while parent[i] != i:
         parent[i] = i = parent[parent[i]]
@@ -231,7 +307,7 @@ def near_groups(docs: DataFrame, law: Likeness = Likeness(), key: str = "doc_id"
     """One row per document: key, n_shingles and component, the smallest key of its group."""
     sketches = stored(sketch(docs, law, key, text), "shingle-sketches")
     sets = stored(sketches.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first_key")), "shingle-sets")
-    clusters = components(candidates(sketches))
+    clusters = components(candidates(sketches, law))
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
     chosen = stored(sets.join(clusters, "node").select(F.col("first_key").alias("key"), "node", F.col("root").alias("cluster")), "candidates")
     roots = components(compare(docs, chosen, law, key, text))

@@ -300,3 +300,17 @@ def test_savings_choose_the_notices():
         notice.compressor = Constant()
     matcher.plain = Constant()
     assert licences.notices("Released under the MIT License.", matcher) == []
+
+
+def test_common_phrases_do_not_tie_unlike_texts_together(spark):
+    # Texts made up for the test: random words around a few phrases that many of them use.
+    rng = np.random.default_rng(3)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(8)]
+    texts = [" ".join([*(f"w{w}" for w in rng.integers(0, 10**6, 90)), *rng.permutation(phrases)[:4]]) for _ in range(600)]
+    texts.append(texts[0].replace(" ", " also ", 1))
+    law = ngram_join.Likeness()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.candidates(ngram_join.sketch(docs, law).cache(), law).collect()
+    assert len({frozenset(row) for row in found}) == 1
+    groups = ngram_join.near_groups(docs, law).where("key <> component").collect()
+    assert [(row.key, row.component) for row in groups] == [(600, 0)]
