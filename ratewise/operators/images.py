@@ -21,12 +21,13 @@ from ratewise.functions.images import decode_png, resize_nearest
 from ratewise.session import work_dir
 
 SIZE = 32
+DECODED_AT_ONCE = 256  # images held as pixels
 DECODED_SCHEMA = "path string, ok boolean, height int, width int, pixels array<float>"
 
 
 def _decoder(size: int):
     def run(batches):
-        for pdf in batches:
+        for pdf in (b.iloc[at : at + DECODED_AT_ONCE] for b in batches for at in range(0, len(b), DECODED_AT_ONCE)):
             out = {"path": [], "ok": [], "height": [], "width": [], "pixels": []}
             for path, content in zip(pdf["path"], pdf["content"]):
                 decoded = decode_png(content)

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratewise.functions.images import decode_png, resize_nearest
@@ -116,3 +117,9 @@ def test_decode_job(spark, rng):
     assert not out["file:/x/c.png"]["ok"]
     embedded = images.embed(images.decode_resize(df), images.random_projection_encoder(8), 8).collect()
     assert len(embedded) == 1 and len(embedded[0]["features"]) == 8 and min(embedded[0]["features"]) >= 0
+
+
+def test_few_decoded_images_are_held_at_a_time():
+    files = pd.DataFrame({"path": [str(i) for i in range(600)], "content": [b""] * 600})
+    sizes = [len(frame) for frame in images._decoder(images.SIZE)(iter([files]))]
+    assert sum(sizes) == 600 and max(sizes) <= images.DECODED_AT_ONCE
