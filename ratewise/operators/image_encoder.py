@@ -28,6 +28,7 @@ SPARE = 32          # further directions that speed up the search
 GAIN = 1e-4         # the search ends when a pass adds a smaller share of variance
 MOST_PASSES = 30
 SEED = 7
+AT_ONCE = 256       # images held as numbers of double precision
 TABLE = "pixel long, mean double, directions array<double>"
 
 
@@ -58,7 +59,7 @@ class Encoder:
         @F.arrow_udf("array<double>")
         def features(pixels: pa.Array) -> pa.Array:
             encoder = shared.value
-            return pa.array(list((_pixels(pixels) - encoder.mean) @ encoder.directions), pa.list_(pa.float64()))
+            return pa.array([row for part in _parts(pixels) for row in (_pixels(part) - encoder.mean) @ encoder.directions], pa.list_(pa.float64()))
 
         return images.where("ok").select("path", features("pixels").alias("features"))
 
@@ -67,6 +68,11 @@ def _pixels(lists: pa.Array) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1).astype(np.float64)
 
 
+def _parts(images: pa.Array) -> Iterator[pa.Array]:
+    """A column of images in pieces, to bound the memory of what is made of them."""
+    return (images.slice(at, AT_ONCE) for at in range(0, len(images), AT_ONCE))
+
+
 def _total(images: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Sum of a matrix that each batch of images contributes, added up per task and then per row."""
 
@@ -78,7 +84,7 @@ def _total(images: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.nd
             yield pa.RecordBatch.from_pydict({"row": pa.array(total, pa.int32()), "values": pa.array(list(total.values()), pa.list_(pa.float64()))})
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add(pair for b in batches if len(b) for pair in enumerate(part(_pixels(b.column(0)))))
+        return add(pair for b in batches for images in _parts(b.column(0)) for pair in enumerate(part(_pixels(images))))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return add((row, values) for b in batches for row, values in zip(b.column(0).to_pylist(), b.column(1).to_numpy(zero_copy_only=False)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratewise.functions.images import resize_nearest
@@ -88,3 +89,8 @@ def test_store_with_jpeg_files(spark, tmp_path):
     for r in same:
         f = found[r.path]
         assert (f.ok, f.height, f.width, f.pixels) == (r.ok, r.height, r.width, r.pixels), r.path
+
+
+def test_few_images_are_held_as_numbers_at_a_time():
+    parts = [part.to_pylist() for part in image_encoder._parts(pa.array(range(600)))]
+    assert sum(parts, []) == list(range(600)) and max(map(len, parts)) <= image_encoder.AT_ONCE
