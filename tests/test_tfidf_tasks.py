@@ -20,6 +20,15 @@ def test_terms_are_counted_in_more_tasks_for_more_documents(spark, monkeypatch):
     assert {tuple(r) for r in counts.select("term", "tf").distinct().collect()} == {("warm", 2), ("soft", 1)}
 
 
+def test_weights_are_made_in_more_tasks_for_more_terms(spark, monkeypatch):
+    docs = spark.range(400).select(F.col("id").alias("review_id"), F.lit("warm soft").alias("text"))
+    monkeypatch.setattr(tfidf, "TERMS_PER_TASK", 20)
+    counts = tfidf.term_counts(docs, "review_id", "text")
+    weights = tfidf.weigh(counts, tfidf.fit(docs, "text").vocabulary, "review_id")
+    assert len(tasks_of(weights)) > 25
+    assert {round(r.weight, 6) for r in weights.collect()} == {0.707107}
+
+
 def test_a_document_in_several_rows_is_counted_as_one(spark):
     docs = spark.createDataFrame([(1, "warm"), (1, "warm soft"), (2, None)], "review_id long, text string")
     rows = tfidf.term_counts(docs, "review_id", "text").collect()
